@@ -581,3 +581,351 @@ STATEMENTS = {
     "page_results": PAGE_RESULTS,
     "match_text": MATCH_TEXT,
 }
+
+
+# --- other entities ---------------------------------------------------------------
+
+
+def not_merged(entity: str, k: str) -> str:
+    return f"NOT EXISTS (SELECT 1 FROM merged_ids m WHERE m.entity = '{entity}' AND {key('m.id')} = {k})"
+
+
+def js(path: str) -> str:
+    return f"json_extract_string(line, '$.{path}')"
+
+
+def all_null(col: str, fields: list[str]) -> str:
+    return f"({col} IS NULL OR (" + " AND ".join(f"{col}.{f} IS NULL" for f in fields) + "))"
+
+
+LKI_FIELDS = ["id", "ror", "display_name", "country_code", "type"]
+
+AUTHORS_RECORDS = f"""
+SELECT source_file, {key('id')} AS k, NULL AS reason, orcid, display_name, works_count, cited_by_count,
+  updated_date, ids.catalog AS catalog, ids.mag AS mag, last_known_institution AS lki
+FROM authors
+UNION ALL
+SELECT source_file, id, reason, {js('orcid')}, {js('display_name')}, {_json_int('works_count', 'INTEGER')},
+  {_json_int('cited_by_count', 'INTEGER')}, TRY_CAST({js('updated_date')} AS TIMESTAMP), {js('ids.catalog')},
+  TRY_CAST({js('ids.mag')} AS BIGINT),
+  CASE WHEN json_type(json_extract(line, '$.last_known_institution')) = 'OBJECT' THEN
+    {{'id': {js('last_known_institution.id')}, 'ror': {js('last_known_institution.ror')},
+      'display_name': {js('last_known_institution.display_name')},
+      'country_code': {js('last_known_institution.country_code')}, 'type': {js('last_known_institution.type')}}}
+  END
+FROM ({RAW_STATUS}) WHERE entity = 'authors' AND is_obj
+"""
+
+LOADED_AUTHORS = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT k AS id, {nz(short('orcid'))} AS orcid, {nz('display_name')} AS display_name, works_count,
+    cited_by_count, updated_date, {short('catalog')} AS catalog, mag,
+    CASE WHEN {all_null('lki', LKI_FIELDS)} THEN NULL ELSE {short('lki.id')} END AS lki_id,
+    CASE WHEN {all_null('lki', LKI_FIELDS)} THEN NULL ELSE lki.country_code END AS lki_country_code,
+    source_file,
+    row_number() OVER (PARTITION BY k ORDER BY updated_date DESC NULLS LAST, source_file DESC) AS rn
+  FROM ({AUTHORS_RECORDS}) r
+  WHERE reason IS NULL AND k IS NOT NULL AND k <> '' AND {not_merged('authors', 'r.k')}
+) WHERE rn = 1
+"""
+
+
+def search_key_sql(x: str) -> str:
+    return f"CASE WHEN length({x}) <= 128 THEN {fold(x)} END"
+
+
+SEARCHABLE_AUTHORS = f"""
+SELECT id, {search_key_sql('display_name')} AS name_key, works_count, cited_by_count, lki_id, lki_country_code,
+  mag, catalog
+FROM ({LOADED_AUTHORS})
+"""
+
+
+def pending_of(entity: str) -> str:
+    return f"SELECT path FROM ({PENDING_FILES}) WHERE entity = '{entity}'"
+
+
+LOAD_AUTHORS = f"""
+SELECT id, orcid, display_name, works_count, cited_by_count, lki_id, lki_country_code, source_file
+FROM ({LOADED_AUTHORS.replace("WHERE reason IS NULL", f"WHERE source_file IN ({pending_of('authors')}) AND reason IS NULL")})
+"""
+
+AUTHORS_BY_INSTITUTION = f"""
+SELECT id, lki_id, lki_country_code, works_count FROM ({LOADED_AUTHORS})
+WHERE lki_id IN ('I100000199', 'I100003965') AND lki_country_code = 'US'
+"""
+
+FILTER_COUNTS_RANGE = f"""
+SELECT 'authors' AS entity, id, works_count, cited_by_count FROM ({LOADED_AUTHORS})
+WHERE works_count BETWEEN 10 AND 40 AND cited_by_count <= 800
+"""
+
+ORPHAN_AUTHORSHIPS = f"""
+WITH w AS ({LOADED_WORKS}), a AS ({LOADED_AUTHORS}),
+p AS (SELECT DISTINCT id AS work_id, unnest(list_transform(authorships, lambda x: x.author.id)) AS author_id FROM w)
+SELECT work_id, author_id,
+  CASE WHEN {not_merged('authors', 'p.author_id')} THEN 'missing' ELSE 'merged' END AS reason
+FROM p WHERE author_id IS NOT NULL AND author_id NOT IN (SELECT id FROM a)
+"""
+
+SEARCHABLE_VENUES = f"""
+SELECT {nz(short('id'))} AS id, {search_key_sql(nz('display_name'))} AS name_key,
+  {search_key_sql(nz('publisher'))} AS publisher_key, {nz('country_code')} AS country_code, {nz('type')} AS type,
+  works_count, cited_by_count, ids.mag AS mag, ids.wikidata AS wikidata,
+  {nz('display_name')} AS display_name, {nz('publisher')} AS publisher
+FROM venues v WHERE {not_merged('venues', key('v.id'))}
+"""
+
+LOOKUP_NAME = f"""
+SELECT id, display_name, publisher,
+  CASE WHEN name_key = 'om verlag' AND publisher_key = 'om verlag' THEN 'both'
+       WHEN name_key = 'om verlag' THEN 'display_name' ELSE 'publisher' END AS matched
+FROM ({SEARCHABLE_VENUES}) WHERE name_key = 'om verlag' OR publisher_key = 'om verlag'
+"""
+
+SEARCHABLE_INSTITUTIONS = f"""
+SELECT {nz(short('id'))} AS id, {search_key_sql(nz('display_name'))} AS name_key,
+  {nz('country_code')} AS country_code, {nz('type')} AS type, works_count, cited_by_count, ids.mag AS mag,
+  {short('ids.wikidata')} AS wikidata, {nz('geo.city')} AS city, {nz('display_name')} AS display_name
+FROM institutions i WHERE {not_merged('institutions', key('i.id'))}
+"""
+
+LOOKUP_INSTITUTIONS_EXACT = f"""
+SELECT id, display_name, country_code, type FROM ({SEARCHABLE_INSTITUTIONS})
+WHERE country_code = 'US' AND type IN ('education', 'healthcare')
+"""
+
+SEARCHABLE_CONCEPTS = f"""
+SELECT {nz(short('id'))} AS id, {search_key_sql(nz('display_name'))} AS name_key, {nz('description')} AS description,
+  level, {nz(short('wikidata'))} AS wikidata, works_count, cited_by_count, ids.mag AS mag,
+  {short('ids.wikipedia')} AS wikipedia,
+  CASE WHEN len(ancestors) > 0 THEN list_transform(ancestors, lambda a: {short('a.id')}) ELSE []::VARCHAR[] END
+    AS ancestor_ids,
+  CASE WHEN len(ancestors) > 0 THEN list_transform(ancestors, lambda a: a.level) ELSE []::SMALLINT[] END
+    AS ancestor_levels,
+  {nz('display_name')} AS display_name
+FROM concepts
+"""
+
+CONCEPTS_UNDER_ANCESTOR = f"""
+SELECT id, display_name, level FROM ({SEARCHABLE_CONCEPTS})
+WHERE list_contains(ancestor_ids, 'C53894') AND level BETWEEN 1 AND 3
+"""
+
+CONCEPT_ANCESTOR_CLOSURE = f"""
+WITH RECURSIVE c AS ({CLEAN_CONCEPTS}),
+e AS (SELECT DISTINCT id, anc FROM (SELECT id, unnest(list_transform(ancestors, lambda a: a.id)) AS anc FROM c)
+      WHERE anc IS NOT NULL),
+r(id, anc, steps) AS (
+  SELECT id, anc, 1 FROM e
+  UNION
+  SELECT r.id, e.anc, r.steps + 1 FROM r JOIN e ON r.anc = e.id WHERE r.steps <= (SELECT count(*) FROM c)
+)
+SELECT id, anc AS ancestor_id, EXISTS (SELECT 1 FROM e WHERE e.id = r.id AND e.anc = r.anc) AS listed,
+  CAST(min(steps) AS INTEGER) AS steps
+FROM r GROUP BY id, anc
+"""
+
+DUPLICATE_IDS = f"""
+WITH a AS (
+  SELECT 'works' AS entity, {key('t.id')} AS id, t.source_file, hash(t) AS h FROM works t
+  UNION ALL SELECT 'authors', {key('t.id')}, t.source_file, hash(t) FROM authors t
+  UNION ALL SELECT 'institutions', {key('t.id')}, t.source_file, hash(t) FROM institutions t
+  UNION ALL SELECT 'venues', {key('t.id')}, t.source_file, hash(t) FROM venues t
+  UNION ALL SELECT 'concepts', {key('t.id')}, t.source_file, hash(t) FROM concepts t
+)
+SELECT entity, id, count(*) AS n_records, count(DISTINCT source_file) AS n_files, count(DISTINCT h) = 1 AS identical
+FROM a WHERE id IS NOT NULL AND id <> '' GROUP BY entity, id HAVING count(*) >= 2
+"""
+
+FIELD_CENSUS = f"""
+WITH RECURSIVE o AS (SELECT entity, CAST(line AS JSON) AS j FROM ({PARSED_LINES}) WHERE is_obj),
+r(entity, path, top, v) AS (
+  SELECT entity, k, k, v FROM (SELECT entity, unnest(json_keys(j)) AS k, unnest(json_extract(j, '$.*')) AS v FROM o)
+  UNION ALL
+  SELECT entity, CASE WHEN kind = 'OBJECT' THEN path || '.' || k ELSE path END, top, v2 FROM (
+    SELECT entity, path, top, json_type(v) AS kind,
+      unnest(CASE WHEN json_type(v) = 'OBJECT' THEN json_keys(v)
+                  ELSE list_transform(json_extract(v, '$[*]'), lambda x: NULL::VARCHAR) END) AS k,
+      unnest(CASE WHEN json_type(v) = 'OBJECT' THEN json_extract(v, '$.*') ELSE json_extract(v, '$[*]') END) AS v2
+    FROM r WHERE json_type(v) IN ('OBJECT', 'ARRAY'))
+)
+SELECT entity, count(DISTINCT path) AS n_paths, count(DISTINCT path) > 100000 AS over_limit,
+  count(DISTINCT top) AS top_level
+FROM r GROUP BY entity
+"""
+
+DECLARED_VALUES = """
+SELECT * FROM (VALUES
+  ('works', 'id', 'string'), ('works', 'display_name', 'string'), ('works', 'publication_year', 'smallint'),
+  ('works', 'cited_by_count', 'int'), ('works', 'is_retracted', 'boolean'),
+  ('authors', 'id', 'string'), ('authors', 'display_name', 'string'), ('authors', 'works_count', 'int'),
+  ('authors', 'cited_by_count', 'int'),
+  ('institutions', 'id', 'string'), ('institutions', 'display_name', 'string'),
+  ('institutions', 'works_count', 'int'), ('institutions', 'cited_by_count', 'int'),
+  ('venues', 'id', 'string'), ('venues', 'display_name', 'string'), ('venues', 'works_count', 'int'),
+  ('venues', 'cited_by_count', 'int'),
+  ('concepts', 'id', 'string'), ('concepts', 'display_name', 'string'), ('concepts', 'works_count', 'int'),
+  ('concepts', 'cited_by_count', 'int'), ('concepts', 'level', 'smallint')
+) d(entity, field, declared)
+"""
+
+DISCOVER_SCHEMA = f"""
+WITH o AS (SELECT entity, row_number() OVER () AS lid, CAST(line AS JSON) AS j FROM ({PARSED_LINES}) WHERE is_obj),
+kv AS (SELECT entity, lid, unnest(json_keys(j)) AS k, unnest(json_extract(j, '$.*')) AS v,
+              generate_subscripts(json_keys(j), 1) AS i FROM o),
+last AS (SELECT entity, lid, k, arg_max(v, i) AS v FROM kv GROUP BY entity, lid, k),
+kinds AS (SELECT entity, k, CASE json_type(v) WHEN 'NULL' THEN NULL WHEN 'OBJECT' THEN 'struct'
+            WHEN 'ARRAY' THEN 'array' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'string'
+            WHEN 'DOUBLE' THEN 'double' ELSE 'bigint' END AS kind FROM last),
+g AS (SELECT entity, k AS field, count(*) AS n_lines, count(*) FILTER (WHERE kind IS NULL) AS n_null,
+        count(DISTINCT kind) AS n_kinds, min(kind) AS some_kind,
+        bool_and(kind IN ('bigint', 'double')) FILTER (WHERE kind IS NOT NULL) AS numeric_only
+      FROM kinds GROUP BY entity, k)
+SELECT g.entity, g.field,
+  coalesce(d.declared, CASE WHEN n_kinds = 0 THEN 'string' WHEN n_kinds = 1 THEN some_kind
+                            WHEN numeric_only THEN 'double' ELSE 'string' END) AS type,
+  n_lines, n_null
+FROM g LEFT JOIN ({DECLARED_VALUES}) d ON d.entity = g.entity AND d.field = g.field
+"""
+
+# Typed rows and raw lines of any entity as (entity, source_file, k, reason),
+# empty and unparseable lines included.
+ALL_RECORDS = f"""
+SELECT 'works' AS entity, source_file, {key('id')} AS k, NULL AS reason FROM works
+UNION ALL SELECT 'authors', source_file, {key('id')}, NULL FROM authors
+UNION ALL SELECT 'institutions', source_file, {key('id')}, NULL FROM institutions
+UNION ALL SELECT 'venues', source_file, {key('id')}, NULL FROM venues
+UNION ALL SELECT 'concepts', source_file, {key('id')}, NULL FROM concepts
+UNION ALL SELECT entity, source_file, id, reason FROM ({RAW_STATUS})
+"""
+
+CLASSIFIED = f"""
+SELECT entity, source_file, k,
+  CASE WHEN reason IN ('empty', 'malformed', 'missing_id') OR k IS NULL OR k = '' THEN 'rejected'
+       WHEN entity <> 'concepts' AND EXISTS (SELECT 1 FROM merged_ids m WHERE m.entity = r.entity
+                                              AND {key('m.id')} = r.k) THEN 'merged'
+       WHEN reason IS NOT NULL THEN 'rejected'
+       ELSE 'kept' END AS d
+FROM ({ALL_RECORDS}) r
+"""
+
+LOAD_REPORT = f"""
+WITH p AS ({pending_of('works')}), c AS (SELECT * FROM ({CLASSIFIED}) WHERE entity = 'works')
+SELECT p.path, count(c.d) AS read, count(c.d) FILTER (WHERE c.d = 'merged') AS merged,
+  count(c.d) FILTER (WHERE c.d = 'rejected') AS rejected, count(c.d) FILTER (WHERE c.d = 'kept') AS kept
+FROM p LEFT JOIN c ON c.source_file = p.path GROUP BY p.path
+"""
+
+LOAD_SNAPSHOT = f"""
+WITH p AS ({PENDING_FILES}),
+c AS (SELECT c.* FROM ({CLASSIFIED}) c JOIN p ON c.source_file = p.path AND c.entity = p.entity),
+e AS (SELECT * FROM (VALUES ('works'), ('authors'), ('institutions'), ('venues'), ('concepts')) t(entity))
+SELECT e.entity,
+  (SELECT count(*) FROM p WHERE p.entity = e.entity) AS files,
+  (SELECT count(*) FROM c WHERE c.entity = e.entity) AS read,
+  (SELECT count(*) FROM c WHERE c.entity = e.entity AND d = 'merged') AS merged,
+  (SELECT count(*) FROM c WHERE c.entity = e.entity AND d = 'rejected') AS rejected,
+  (SELECT count(*) - count(DISTINCT k) FROM c WHERE c.entity = e.entity AND d = 'kept') AS duplicates,
+  (SELECT count(DISTINCT k) FROM c WHERE c.entity = e.entity AND d = 'kept') AS kept
+FROM e
+"""
+
+
+def entity_load(entity: str, records: str, columns: str) -> str:
+    return f"""
+SELECT {columns} FROM (
+  SELECT *, row_number() OVER (PARTITION BY k ORDER BY updated_date DESC NULLS LAST, source_file DESC) AS rn
+  FROM ({records}) r
+  WHERE source_file IN ({pending_of(entity)}) AND reason IS NULL AND k IS NOT NULL AND k <> ''
+    {"AND " + not_merged(entity, 'r.k') if entity != 'concepts' else ''}
+) WHERE rn = 1
+"""
+
+
+GEO_FIELDS = ["city", "region", "latitude", "longitude"]
+
+INSTITUTIONS_RECORDS = f"""
+SELECT source_file, {key('id')} AS k, NULL AS reason, ror, display_name, country_code, works_count, updated_date,
+  CASE WHEN {all_null('ids', ['catalog', 'ror', 'wikidata', 'wikipedia', 'mag'])} THEN NULL ELSE ids.ror END AS ids_ror,
+  geo.city AS city, geo.region AS region, geo.latitude AS latitude
+FROM institutions
+UNION ALL
+SELECT source_file, id, reason, {js('ror')}, {js('display_name')}, {js('country_code')},
+  {_json_int('works_count', 'INTEGER')}, TRY_CAST({js('updated_date')} AS TIMESTAMP), {js('ids.ror')},
+  {js('geo.city')}, {js('geo.region')}, TRY_CAST({js('geo.latitude')} AS DOUBLE)
+FROM ({RAW_STATUS}) WHERE entity = 'institutions' AND is_obj
+"""
+
+LOAD_INSTITUTIONS = entity_load(
+    "institutions",
+    INSTITUTIONS_RECORDS,
+    f"k AS id, {nz(short('ror'))} AS ror, {nz('display_name')} AS display_name, {nz('country_code')} AS country_code, "
+    f"works_count, {short('ids_ror')} AS ids_ror, {nz('city')} AS geo_city, {nz('region')} AS geo_region, "
+    "latitude AS geo_latitude",
+)
+
+VENUES_RECORDS = f"""
+SELECT source_file, {key('id')} AS k, NULL AS reason, display_name, publisher, type, works_count, created_date,
+  updated_date, ids.wikidata AS ids_wikidata
+FROM venues
+UNION ALL
+SELECT source_file, id, reason, {js('display_name')}, {js('publisher')}, {js('type')},
+  {_json_int('works_count', 'INTEGER')}, {js('created_date')}, TRY_CAST({js('updated_date')} AS TIMESTAMP),
+  {js('ids.wikidata')}
+FROM ({RAW_STATUS}) WHERE entity = 'venues' AND is_obj
+"""
+
+LOAD_VENUES = entity_load(
+    "venues",
+    VENUES_RECORDS,
+    f"k AS id, {nz('display_name')} AS display_name, {nz('publisher')} AS publisher, {nz('type')} AS type, "
+    f"works_count, {nz('created_date')} AS created_date, ids_wikidata",
+)
+
+CONCEPTS_RECORDS = f"""
+SELECT source_file, {key('id')} AS k, NULL AS reason, wikidata, display_name, description, level, updated_date,
+  list_transform(ancestors, lambda a: a.id) AS ancestor_ids,
+  CASE WHEN {all_null('ids', ['catalog', 'wikidata', 'wikipedia', 'mag'])} THEN NULL ELSE ids.wikipedia END
+    AS ids_wikipedia
+FROM concepts
+UNION ALL
+SELECT source_file, id, reason, {js('wikidata')}, {js('display_name')}, {js('description')},
+  {_json_int('level', 'SMALLINT')}, TRY_CAST({js('updated_date')} AS TIMESTAMP),
+  from_json(json_extract(line, '$.ancestors'), '["VARCHAR"]'), {js('ids.wikipedia')}
+FROM ({RAW_STATUS}) WHERE entity = 'concepts' AND is_obj
+"""
+
+LOAD_CONCEPTS = entity_load(
+    "concepts",
+    CONCEPTS_RECORDS,
+    f"k AS id, {nz(short('wikidata'))} AS wikidata, {nz('display_name')} AS display_name, "
+    f"{nz('description')} AS description, level, "
+    f"CASE WHEN len(ancestor_ids) > 0 THEN list_transform(ancestor_ids, lambda a: {short('a')}) END AS ancestor_ids, "
+    f"{short('ids_wikipedia')} AS ids_wikipedia",
+)
+
+STATEMENTS.update(
+    {
+        "load_authors": LOAD_AUTHORS,
+        "searchable_authors": SEARCHABLE_AUTHORS,
+        "authors_by_institution": AUTHORS_BY_INSTITUTION,
+        "filter_counts_range": FILTER_COUNTS_RANGE,
+        "orphan_authorships": ORPHAN_AUTHORSHIPS,
+        "searchable_venues": SEARCHABLE_VENUES,
+        "lookup_name": LOOKUP_NAME,
+        "searchable_institutions": SEARCHABLE_INSTITUTIONS,
+        "lookup_institutions_exact": LOOKUP_INSTITUTIONS_EXACT,
+        "searchable_concepts": SEARCHABLE_CONCEPTS,
+        "concepts_under_ancestor": CONCEPTS_UNDER_ANCESTOR,
+        "concept_ancestor_closure": CONCEPT_ANCESTOR_CLOSURE,
+        "duplicate_ids": DUPLICATE_IDS,
+        "field_census": FIELD_CENSUS,
+        "discover_schema": DISCOVER_SCHEMA,
+        "load_report": LOAD_REPORT,
+        "load_snapshot": LOAD_SNAPSHOT,
+        "load_institutions": LOAD_INSTITUTIONS,
+        "load_venues": LOAD_VENUES,
+        "load_concepts": LOAD_CONCEPTS,
+    }
+)
