@@ -56,7 +56,7 @@ def read_jsonl_files(
     """
     root = root.rstrip("/")
     if paths is None:
-        targets = [f"{root}/*/*/*.gz"]
+        targets = [f"{root}/{entity_glob()}/*/*.gz"]
     else:
         targets = [f"{root}/{p}" for p in paths]
     if not targets:
@@ -75,6 +75,13 @@ def read_jsonl_files(
     return raw.select("entity", "source_file", "line_no", "line")
 
 
+def entity_glob() -> str:
+    """A path glob matching the entity directories only (not merged_ids)."""
+    from scholarsnap.plans.entities import ENTITIES
+
+    return "{" + ",".join(ENTITIES) + "}"
+
+
 def _re_escape(s: str) -> str:
     import re
 

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scholarsnap.plans.entities import spec
 from scholarsnap.plans.load import HELPER_COLUMNS, classify, declared_fields, rejects
 from scholarsnap.schemas import RAW_LINES_DDL
-from scholarsnap.sources.lines import parse_lines
+from scholarsnap.sources.lines import entity_glob, parse_lines
 
 
 def read_new_lines(spark: SparkSession, source: str, fmt: str = "parquet", files_per_trigger: int = 1) -> DataFrame:
@@ -38,7 +38,7 @@ def read_new_lines(spark: SparkSession, source: str, fmt: str = "parquet", files
     if fmt == "parquet":
         return reader.schema(RAW_LINES_DDL).parquet(source)
     if fmt == "text":
-        raw = reader.text(f"{source.rstrip('/')}/*/*/*.gz")
+        raw = reader.text(f"{source.rstrip('/')}/{entity_glob()}/*/*.gz")
         rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+/[^/]+)$", 1)
         return raw.select(
             F.split(rel, "/").getItem(0).alias("entity"),
