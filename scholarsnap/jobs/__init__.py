@@ -843,16 +843,12 @@ def filter_counts_range(
 
 
 def oracle_sql_texts() -> dict[str, str]:
-    """DuckDB SQL stating the expected result of jobs, keyed by job name.
-    Each file in this package's folder is named for what it computes; the
-    SQL reads the snapshot tables as views named after them."""
-    from importlib import resources
-
-    out = {}
-    for item in resources.files(__name__).iterdir():
-        if item.name.endswith(".sql"):
-            out[item.name[: -len(".sql")]] = item.read_text(encoding="utf-8")
-    return out
+    """DuckDB SQL stating the expected result of jobs, keyed by job name (see
+    ``expected_sql``); the SQL reads the snapshot tables as views named
+    after them."""
+    from scholarsnap.jobs.expected_sql import STATEMENTS
+
+    return dict(STATEMENTS)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
