@@ -95,13 +95,14 @@ def concepts_under_ancestor(
 
 
 def range_condition(c: Column, lo=None, hi=None) -> Column:
-    """Inclusive bounds; a null value fails any bound and passes when no
-    bound is given."""
+    """Inclusive bounds for a filter; a null value fails any bound (the
+    comparison is null, and a filter drops null) and passes when no bound is
+    given. Plain comparisons reach the Parquet scan as pushed filters."""
     cond = F.lit(True)
     if lo is not None:
-        cond = cond & F.coalesce(c >= F.lit(lo), F.lit(False))
+        cond = cond & (c >= F.lit(lo))
     if hi is not None:
-        cond = cond & F.coalesce(c <= F.lit(hi), F.lit(False))
+        cond = cond & (c <= F.lit(hi))
     return cond
 
 
