@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarsnap.functions.ids import short_key
-from scholarsnap.operators.dedup import latest_per_id
+from scholarsnap.operators.dedup import one_row_per_id
 from scholarsnap.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast
 from scholarsnap.plans.entities import EntitySpec
 from scholarsnap.schemas import QUARANTINE_DDL, entity_schema
@@ -137,7 +137,7 @@ def kept_records(classified: DataFrame, spec: EntitySpec, *, dedup: bool = True)
     kept = classified.where(F.col("_disposition") == "kept").withColumn("id", F.col("_key"))
     kept = kept.drop(*[c for c in HELPER_COLUMNS if c in kept.columns])
     cleaned = spec.cleaner(kept)
-    return latest_per_id(cleaned) if dedup else cleaned
+    return one_row_per_id(cleaned) if dedup else cleaned
 
 
 def rejects(classified: DataFrame, entity: str, version: str | None = None) -> DataFrame:

@@ -85,9 +85,10 @@ class VersionedTable:
         """Write ``df`` as a new generation and commit it.
 
         With ``merge`` the rows of the current generation are merged in by
-        ``key`` first (a record of ``df`` replaces the old record of its ID
-        whole). Without, the new generation holds ``df`` alone. Rows are
-        clustered by ``key`` within files, so lookups by ID skip row groups.
+        ``key`` first: ``df`` is reduced to one row per key and each of its
+        records replaces the old record of its key whole. Without, the new
+        generation holds ``df`` alone. Rows are sorted by ``key`` within
+        files, so lookups by ID skip row groups.
         """
         existing = self.read() if merge else None
         rows = upsert_by_id(existing, df, key) if existing is not None else df

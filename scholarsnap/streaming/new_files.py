@@ -8,7 +8,7 @@ every micro-batch writes its output to a folder named by its batch ID,
 replacing what an earlier attempt of the same batch wrote, so a restart
 from the checkpoint adds no row twice. Records are not deduplicated in the
 stream: one row per kept line. Keeping one row per ID is a batch step on
-the output (``operators.dedup.latest_per_id``).
+the output (``operators.dedup.one_row_per_id``).
 
 Suits append-only drops. A file rewritten in place is not noticed by the
 file source; reload such files with the batch load.

@@ -207,3 +207,18 @@ def test_bulk_export_files_hold_at_most_a_thousand_records(spark, sf001):
     for f in files[-4:]:
         with open(f) as fh:
             assert len(fh.read().splitlines()) <= 2000
+
+
+def test_one_row_per_id_agrees_with_the_full_aggregate(spark):
+    from scholarsnap.operators.dedup import one_row_per_id
+
+    data = [(f"W{i % 50}", f"2022-01-{1 + i % 28:02d}", f"f{i % 4}", i) for i in range(400)]
+    data += [(f"U{i}", None, "f0", i) for i in range(30)] + [(None, None, "f0", -1)]
+    df = spark.createDataFrame(data, "id string, updated_date string, source_file string, v int")
+    full = rows(latest_per_id(df.where("id IS NOT NULL")))
+    split = rows(one_row_per_id(df).where("id IS NOT NULL"))
+    assert split == full
+    assert rows(one_row_per_id(df, max_broadcast_rows=0).where("id IS NOT NULL")) == full
+    assert one_row_per_id(df).where("id IS NULL").count() == 1
+    unique = df.where("id LIKE 'U%'")
+    assert rows(one_row_per_id(unique)) == rows(unique)
