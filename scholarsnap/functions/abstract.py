@@ -2,9 +2,15 @@
 
 The index is a ``map<string, array<int>>``. Each (word, position) pair is
 placed by position; pairs at an equal position keep the order of their words
-in the index; gaps close up and words are joined by one space. The whole
-computation is a chain of higher-order array functions evaluated in the JVM,
-with no Python round trip.
+in the index; gaps close up and words are joined by one space.
+
+Each pair becomes a struct whose first field packs ``position * 2^21 +
+entry index`` into one ``long``, so that ``sort_array`` orders pairs with a
+single primitive comparison per step (the packed values are unique, so the
+word is never compared). No lambda refers to anything but its own
+variables: when the optimizer substitutes an expensive expression for the
+index column (a JSON parse, say), it is still evaluated once per row, not
+once per word. An index has at most 2^21 distinct words per record.
 """
 
 from __future__ import annotations
@@ -12,53 +18,48 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _indexed_entries(index: Column) -> Column:
-    """Map entries as structs (k, v, ord) where ord is the entry's place."""
-    return F.transform(
-        F.map_entries(index),
-        lambda e, i: F.struct(e["key"].alias("k"), e["value"].alias("v"), i.alias("ord")),
-    )
+# Entry indexes occupy the low bits of a packed pair.
+_INDEX_BITS = 21
+_INDEX_SPAN = 1 << _INDEX_BITS
 
 
-def _last_value_per_key(index: Column) -> Column:
-    """Entries with one entry per word when a parsed line repeated a key.
-
-    A JSON object with a repeated key keeps the key at its first place and
-    takes the value of its last occurrence. Only rows that do repeat a key
-    take this quadratic path; the rest keep their entries as they are.
-    """
-    entries = _indexed_entries(index)
+def resolve_repeated_keys(index: Column, value_type: str = "array<int>") -> Column:
+    """A map parsed from a JSON object that repeats a key keeps every entry;
+    a JSON parser keeps the key at its first place with its last value. This
+    returns the map with that rule applied, folding over the entries. Only
+    maps that do repeat a key take the (quadratic) fold."""
     keys = F.map_keys(index)
-    last_only = F.filter(
-        entries,
-        lambda e: ~F.exists(entries, lambda o: (o["k"] == e["k"]) & (o["ord"] > e["ord"])),
-    )
-    first_place = F.transform(
-        last_only,
-        lambda e: F.struct(
-            e["k"].alias("k"),
-            e["v"].alias("v"),
-            (F.array_position(keys, e["k"]) - 1).cast("int").alias("ord"),
-        ),
-    )
     has_repeat = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(has_repeat, first_place).otherwise(entries)
+    init = F.struct(
+        F.array().cast("array<string>").alias("k"), F.array().cast(f"array<{value_type}>").alias("v")
+    )
+
+    def step(acc, e):
+        at = F.array_position(acc["k"], e["key"])
+        replaced = F.transform(acc["v"], lambda v, j: F.when(j + 1 == at, e["value"]).otherwise(v))
+        appended = F.concat(acc["v"], F.array(e["value"]))
+        return F.when(
+            at > 0, F.struct(acc["k"].alias("k"), replaced.alias("v"))
+        ).otherwise(F.struct(F.concat(acc["k"], F.array(e["key"])).alias("k"), appended.alias("v")))
+
+    folded = F.aggregate(F.map_entries(index), init, step)
+    return F.when(has_repeat, F.map_from_arrays(folded["k"], folded["v"])).otherwise(index)
 
 
 def rebuild_abstract(index: Column | str) -> Column:
-    """Abstract text from an inverted index; null for a null or empty index,
-    '' when every position list is empty."""
+    """Abstract text from an inverted index with unique keys; null for a
+    null or empty index, '' when every position list is empty."""
     idx = F.col(index) if isinstance(index, str) else index
-    entries = _last_value_per_key(idx)
     pairs = F.flatten(
         F.transform(
-            entries,
-            lambda e: F.transform(
-                F.filter(F.coalesce(e["v"], F.array().cast("array<int>")), lambda p: p.isNotNull()),
-                lambda p: F.struct(p.alias("pos"), e["ord"].alias("ord"), e["k"].alias("word")),
+            F.map_entries(idx),
+            lambda e, i: F.transform(
+                F.filter(F.coalesce(e["value"], F.array().cast("array<int>")), lambda p: p.isNotNull()),
+                lambda p: F.struct(
+                    (p.cast("long") * F.lit(_INDEX_SPAN) + i.cast("long")).alias("at"), e["key"].alias("word")
+                ),
             ),
         )
     )
-    text = F.array_join(F.transform(F.array_sort(pairs), lambda x: x["word"]), " ")
-    return F.when(idx.isNotNull() & (F.size(idx) > 0), text)
+    words = F.transform(F.sort_array(pairs), lambda x: x["word"])
+    return F.when(idx.isNotNull() & (F.size(idx) > 0), F.array_join(words, " "))

@@ -35,10 +35,14 @@ def split_hot_join(
 ) -> DataFrame:
     """``big.join(other, key, how)`` for ``how`` in left_semi, left_anti,
     left and inner, where ``other`` is unique on ``key``. Hot keys of ``big``
-    are joined by broadcast, the rest by shuffle."""
+    are joined by broadcast, the rest by shuffle. Both inputs are read more
+    than once (count, hot keys, two branches), so they are checkpointed
+    first and never recomputed from their sources."""
     if how not in ("left_semi", "left_anti", "left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = F.broadcast(hot_keys(big, key, share))
+    big = big.checkpoint()
+    other = other.checkpoint()
+    hot = F.broadcast(hot_keys(big, key, share).checkpoint())
     big_hot = big.join(hot, key, "left_semi")
     big_cold = big.join(hot, key, "left_anti")
     other_hot = F.broadcast(other.join(hot, key, "left_semi"))

@@ -12,7 +12,9 @@ a reason:
 * ``bad_type``    a declared field does not fit its type.
 
 The checks apply in that order. Parsing is one ``from_json`` per line, plus
-a one-field parse that tells a JSON number from a string for ``id``.
+a one-field parse that tells a JSON number from a string for ``id``. A map
+field whose object repeats a key keeps the key at its first place with its
+last value, as a JSON parser does.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from scholarsnap.functions.abstract import resolve_repeated_keys
 from scholarsnap.functions.ids import json_number_text, short_key
 from scholarsnap.schemas import entity_schema
 
@@ -176,6 +179,8 @@ def parse_lines(
             cols.append(typed.alias(f.name))
             if f.name in declared:
                 checks.append(src.isNotNull() & typed.isNull())
+        elif f.dataType.typeName() == "map":
+            cols.append(resolve_repeated_keys(src, f.dataType.valueType.simpleString()).alias(f.name))
         else:
             cols.append(src.alias(f.name))
     bad_type = F.lit(False)
