@@ -69,10 +69,13 @@ def one_row_per_id(
     key: str = "id",
     order: Sequence[str] = DEFAULT_ORDER,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    repeated: DataFrame | None = None,
 ) -> DataFrame:
     """One row per ``key``, as ``latest_per_id``, shuffling whole records only
-    for keys that repeat (see the module docstring)."""
-    dups = repeated_keys(df, key)
+    for keys that repeat (see the module docstring). ``repeated`` may give
+    the repeated keys (one column named ``key``) when they are already
+    known."""
+    dups = repeated_keys(df, key) if repeated is None else repeated
     n = dups.count()
     if n == 0:
         return df

@@ -140,6 +140,20 @@ def kept_records(classified: DataFrame, spec: EntitySpec, *, dedup: bool = True)
     return one_row_per_id(cleaned) if dedup else cleaned
 
 
+def dispositions(classified: DataFrame) -> DataFrame:
+    """The narrow outcome of classification: file, line number, short ID,
+    reason and disposition, with the line text kept for rejects only."""
+    rejected = F.col("_disposition") == "rejected"
+    return classified.select(
+        "source_file",
+        "_line_no",
+        F.when(rejected, F.col("_line")).alias("_line"),
+        "_reason",
+        "_key",
+        "_disposition",
+    )
+
+
 def rejects(classified: DataFrame, entity: str, version: str | None = None) -> DataFrame:
     """Quarantine rows: ``(entity, source_file, line_no, line, reason,
     version)``."""
@@ -219,19 +233,30 @@ def load_entity(
     records = entity_records(spec, typed=typed, raw_lines=raw_lines, files=pending, file_rows=n_files)
     classified = classify(records, merged_ids if spec.has_merged_ids else None, merged_rows=merged_rows)
 
-    if strict:
-        bad = classified.where(F.col("_disposition") == "rejected").limit(1).count()
-        if bad:
-            raise ValueError(f"{spec.name}: rejected records found; nothing was written")
+    # One narrow pass: what happened to each record. Quarantine, report and
+    # the repeated-ID set are all read from it; only the data write below
+    # reads whole records again.
+    outcome = dispositions(classified).checkpoint()
+    if strict and outcome.where(F.col("_disposition") == "rejected").limit(1).count():
+        raise ValueError(f"{spec.name}: rejected records found; nothing was written")
+    repeated = (
+        outcome.where(F.col("_disposition") == "kept")
+        .groupBy(F.col("_key").alias("id"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("id")
+        .checkpoint()
+    )
 
     table = VersionedTable(spark, out_root, spec.name, version)
-    table.write(kept_records(classified, spec), merge=True)
+    rows = one_row_per_id(kept_records(classified, spec, dedup=False), repeated=repeated)
+    table.write(rows, merge=True)
 
     quarantine_path = f"{out_root}/quarantine"
-    rejects(classified, spec.name, version).write.mode("append").parquet(quarantine_path)
+    rejects(outcome, spec.name, version).write.mode("append").parquet(quarantine_path)
 
     report_path = f"{run}/report"
-    file_report(classified, pending).write.parquet(report_path)
+    file_report(outcome, pending).write.parquet(report_path)
 
     ledger.append(pending.select("entity", "path", "size", "modified"), version)
     return LoadResult(spec.name, version, table, quarantine_path, report_path, pending_path)
