@@ -675,6 +675,27 @@ def venue_work_counts(spark: SparkSession, root: str) -> DataFrame:
     return audit.venue_work_counts(_loaded_works(t), catalog.cleaned_reference(t, "venues"))
 
 
+def author_work_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per loaded author: loaded works naming them, against the declared
+    works_count."""
+    t = _t(spark, root)
+    return audit.author_work_counts(_loaded_works(t), catalog.loaded(t, "authors", listed_only=False))
+
+
+def institution_work_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per institution: loaded works with an affiliated authorship, against the
+    declared works_count."""
+    t = _t(spark, root)
+    return audit.institution_work_counts(_loaded_works(t), catalog.cleaned_reference(t, "institutions"))
+
+
+def concept_work_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per concept: loaded works tagged with it directly and through any
+    concept below it, against the declared works_count."""
+    t = _t(spark, root)
+    return audit.concept_work_counts(spark, _loaded_works(t), _clean_concepts(t.concepts))
+
+
 def concept_ancestor_closure(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return audit.ancestor_closure(spark, _clean_concepts(t.concepts))

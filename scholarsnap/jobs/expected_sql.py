@@ -929,3 +929,52 @@ STATEMENTS.update(
         "load_concepts": LOAD_CONCEPTS,
     }
 )
+
+WRITE_VERSIONED = f"""
+SELECT {nz(short('id'))} AS id, {nz('display_name')} AS display_name, {nz('publisher')} AS publisher, works_count,
+  {nz('created_date')} AS created_date
+FROM venues
+"""
+
+# After a load marks its files, a rerun finds nothing pending.
+RESUME_LOAD = "SELECT path, size, modified FROM snapshot_files WHERE false"
+
+STATEMENTS.update({"write_versioned": WRITE_VERSIONED, "resume_load": RESUME_LOAD})
+
+AUTHOR_WORK_COUNTS = f"""
+WITH w AS ({LOADED_WORKS}), a AS ({LOADED_AUTHORS}),
+p AS (SELECT DISTINCT id AS work_id, unnest(list_transform(authorships, lambda x: x.author.id)) AS author_id FROM w),
+c AS (SELECT author_id, count(*) AS n FROM p WHERE author_id IS NOT NULL GROUP BY author_id)
+SELECT a.id, coalesce(c.n, 0) AS n_works, a.works_count AS declared FROM a LEFT JOIN c ON c.author_id = a.id
+"""
+
+INSTITUTION_WORK_COUNTS = f"""
+WITH w AS ({LOADED_WORKS}),
+p AS (SELECT DISTINCT id AS work_id, unnest(flatten(list_transform(authorships, lambda x:
+        coalesce(list_transform(x.institutions, lambda i: i.id), []::VARCHAR[])))) AS inst FROM w),
+c AS (SELECT inst, count(*) AS n FROM p WHERE inst IS NOT NULL GROUP BY inst),
+i AS (SELECT {nz(short('id'))} AS id, works_count FROM institutions t WHERE {not_merged('institutions', key('t.id'))})
+SELECT i.id, coalesce(c.n, 0) AS n_works, i.works_count AS declared FROM i LEFT JOIN c ON c.inst = i.id
+"""
+
+CONCEPT_WORK_COUNTS = f"""
+WITH RECURSIVE w AS ({LOADED_WORKS}),
+tags AS (SELECT DISTINCT id AS work_id, unnest(list_transform(concepts, lambda c: c.id)) AS cid FROM w),
+cl AS (SELECT id, ancestor_id FROM ({CONCEPT_ANCESTOR_CLOSURE})),
+up AS (SELECT work_id, cid FROM tags WHERE cid IS NOT NULL
+       UNION SELECT t.work_id, cl.ancestor_id FROM tags t JOIN cl ON cl.id = t.cid),
+c AS ({CLEAN_CONCEPTS})
+SELECT c.id,
+  (SELECT count(*) FROM tags WHERE tags.cid = c.id) AS n_direct,
+  (SELECT count(*) FROM up WHERE up.cid = c.id) AS n_with_descendants,
+  c2.works_count AS declared
+FROM c JOIN (SELECT {nz(short('id'))} AS id, works_count FROM concepts) c2 ON c2.id = c.id
+"""
+
+STATEMENTS.update(
+    {
+        "author_work_counts": AUTHOR_WORK_COUNTS,
+        "institution_work_counts": INSTITUTION_WORK_COUNTS,
+        "concept_work_counts": CONCEPT_WORK_COUNTS,
+    }
+)
