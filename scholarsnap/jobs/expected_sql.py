@@ -905,6 +905,21 @@ LOAD_CONCEPTS = entity_load(
     f"{short('ids_wikipedia')} AS ids_wikipedia",
 )
 
+# The searchable views as served: the helper name columns above are left out.
+SEARCHABLE_VENUES_VIEW = f"""
+SELECT id, name_key, publisher_key, country_code, type, works_count, cited_by_count, mag, wikidata
+FROM ({SEARCHABLE_VENUES})
+"""
+SEARCHABLE_INSTITUTIONS_VIEW = f"""
+SELECT id, name_key, country_code, type, works_count, cited_by_count, mag, wikidata, city
+FROM ({SEARCHABLE_INSTITUTIONS})
+"""
+SEARCHABLE_CONCEPTS_VIEW = f"""
+SELECT id, name_key, description, level, wikidata, works_count, cited_by_count, mag, wikipedia, ancestor_ids,
+  ancestor_levels
+FROM ({SEARCHABLE_CONCEPTS})
+"""
+
 STATEMENTS.update(
     {
         "load_authors": LOAD_AUTHORS,
@@ -912,11 +927,11 @@ STATEMENTS.update(
         "authors_by_institution": AUTHORS_BY_INSTITUTION,
         "filter_counts_range": FILTER_COUNTS_RANGE,
         "orphan_authorships": ORPHAN_AUTHORSHIPS,
-        "searchable_venues": SEARCHABLE_VENUES,
+        "searchable_venues": SEARCHABLE_VENUES_VIEW,
         "lookup_name": LOOKUP_NAME,
-        "searchable_institutions": SEARCHABLE_INSTITUTIONS,
+        "searchable_institutions": SEARCHABLE_INSTITUTIONS_VIEW,
         "lookup_institutions_exact": LOOKUP_INSTITUTIONS_EXACT,
-        "searchable_concepts": SEARCHABLE_CONCEPTS,
+        "searchable_concepts": SEARCHABLE_CONCEPTS_VIEW,
         "concepts_under_ancestor": CONCEPTS_UNDER_ANCESTOR,
         "concept_ancestor_closure": CONCEPT_ANCESTOR_CLOSURE,
         "duplicate_ids": DUPLICATE_IDS,

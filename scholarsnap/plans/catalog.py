@@ -50,6 +50,18 @@ def loaded(
     return kept_records(classify(records, merged), s, dedup=dedup)
 
 
+def loaded_table(spark, out_root: str, entity: str, version: str) -> DataFrame:
+    """The newest committed generation of a written ``<entity>_<version>``
+    table: what lookups should read on a cluster instead of recomputing the
+    load. Scalar filters on it reach the Parquet scan."""
+    from scholarsnap.sinks.versioned import VersionedTable
+
+    table = VersionedTable(spark, out_root, entity, version).read()
+    if table is None:
+        raise ValueError(f"no committed generation of {entity}_{version} under {out_root}")
+    return table
+
+
 def cleaned_reference(tables: SnapshotTables, entity: str) -> DataFrame:
     """A reference entity (institutions, venues, concepts) as stored: table
     rows minus merged IDs, cleaned, not reduced by ID."""

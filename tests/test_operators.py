@@ -222,3 +222,29 @@ def test_one_row_per_id_agrees_with_the_full_aggregate(spark):
     assert one_row_per_id(df).where("id IS NULL").count() == 1
     unique = df.where("id LIKE 'U%'")
     assert rows(one_row_per_id(unique)) == rows(unique)
+
+
+def test_page_by_key_matches_page_by_number(spark, sf001):
+    from scholarsnap.plans import catalog, search
+    from scholarsnap.sources.tables import SnapshotTables
+
+    works = catalog.loaded(SnapshotTables(spark, sf001), "works").select("id", "cited_by_count").checkpoint()
+    first = search.page_by_number(works, 40, 0).orderBy("rank").collect()
+    second = search.page_by_number(works, 40, 1).orderBy("rank").collect()
+    last = first[-1]
+    by_key = search.page_after(works, 40, last["cited_by_count"], last["id"]).orderBy("rank").collect()
+    assert [tuple(r) for r in by_key] == [tuple(r) for r in second]
+    assert [r["rank"] for r in second] == list(range(41, 81))
+
+
+def test_lookups_read_a_written_table(spark, sf0001, scratch):
+    from scholarsnap.jobs import _run_load
+    from scholarsnap.plans import catalog, search
+
+    res = _run_load(spark, sf0001, "works", ignore_ledger=True, run=scratch)
+    table = catalog.loaded_table(spark, scratch, "works", "2022_10_31")
+    assert table.count() == res.rows().count()
+    view = catalog.searchable_works(table)
+    some = view.where("doi IS NOT NULL").first()
+    hit = search.lookup_exact(view, "doi", [some["doi"], some["doi"]]).collect()
+    assert [r["id"] for r in hit] == [some["id"]]
