@@ -609,7 +609,9 @@ def write_versioned(spark: SparkSession, root: str, version: str = CURRENT_VERSI
 def export_bulk_ndjson(spark: SparkSession, root: str, version: str = CURRENT_VERSION) -> DataFrame:
     """Cleaned venues as action/document pairs, written as bulk files of at
     most 1000 records; returns the pairs."""
-    cleaned = _clean_venues(_t(spark, root).venues)
+    # The document is the record itself; source_file only says which archive
+    # the row came from.
+    cleaned = _clean_venues(_t(spark, root).venues).drop("source_file")
     pairs = bulk_actions(cleaned, f"venues_{version}")
     out = run_dir(spark, "bulk")
     write_bulk_ndjson(pairs, f"{out}/venues")

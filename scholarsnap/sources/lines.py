@@ -11,8 +11,9 @@ a reason:
                   shortening;
 * ``bad_type``    a declared field does not fit its type.
 
-The checks apply in that order. Parsing is one ``from_json`` per line, plus
-a one-field parse that tells a JSON number from a string for ``id``. A map
+The checks apply in that order. Parsing is one ``from_json`` per line, plus,
+for IDs whose text looks numeric, a one-field parse that tells a JSON number
+from a string. A map
 field whose object repeats a key keeps the key at its first place with its
 last value, as a JSON parser does.
 """
@@ -151,14 +152,16 @@ def parse_lines(
 
     line = F.col("line")
     p = F.from_json(line, parse_schema, opts)
-    id_double = F.from_json(line, "id double")["id"]
     df = lines.select(
         "source_file",
         F.col("line_no").alias("_line_no"),
         line.alias("_line"),
         p.alias("_p"),
-        id_double.alias("_id_double"),
     )
+    # Tell a JSON number from a string only where the text looks numeric: a
+    # second parse of the line, as a double, succeeds for numbers alone.
+    looks_numeric = F.col("_p.id").rlike(r"^[-+0-9.eE]+$")
+    df = df.withColumn("_id_double", F.when(looks_numeric, F.from_json(F.col("_line"), "id double")["id"]))
     empty = F.col("_line").isNull() | F.col("_line").rlike(r"^\s*$")
     one_object = (
         F.col("_p").isNotNull()
