@@ -674,7 +674,7 @@ def citation_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def venue_work_counts(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return audit.venue_work_counts(_loaded_works(t), catalog.cleaned_reference(t, "venues"))
+    return audit.venue_work_counts(_loaded_works(t), _clean_venues(t.venues))
 
 
 def author_work_counts(spark: SparkSession, root: str) -> DataFrame:

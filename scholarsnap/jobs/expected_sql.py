@@ -511,8 +511,7 @@ WHERE publication_year BETWEEN 2000 AND 2015 AND cited_by_count >= 10
 VENUE_WORK_COUNTS = f"""
 WITH w AS ({LOADED_WORKS}),
 v AS (SELECT {nz(short('id'))} AS venue_id, {nz('display_name')} AS display_name, works_count AS declared
-      FROM venues WHERE NOT EXISTS (SELECT 1 FROM merged_ids m WHERE m.entity = 'venues'
-                                    AND {key('m.id')} = {key('venues.id')})),
+      FROM venues),
 g AS (SELECT host_venue_id AS venue_id, count(*) AS n_works FROM w GROUP BY 1)
 SELECT g.venue_id, v.display_name, g.n_works, v.declared, g.n_works / (SELECT count(*) FROM w) AS share
 FROM g LEFT JOIN v ON g.venue_id = v.venue_id
