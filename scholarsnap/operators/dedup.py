@@ -20,7 +20,7 @@ Rows whose key is null are passed through as they are.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,21 +70,25 @@ def one_row_per_id(
     order: Sequence[str] = DEFAULT_ORDER,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     repeated: DataFrame | None = None,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One row per ``key``, as ``latest_per_id``, shuffling whole records only
     for keys that repeat (see the module docstring). ``repeated`` may give
     the repeated keys (one column named ``key``) when they are already
-    known."""
+    known. ``transform`` (a projection that keeps ``key`` and the ``order``
+    columns, such as a cleaner) is applied to each part after the split, so
+    that the split filters raw rows and every row is transformed once."""
+    transform = transform or (lambda d: d)
     dups = repeated_keys(df, key) if repeated is None else repeated
     n = dups.count()
     if n == 0:
-        return df
+        return transform(df)
     if n > max_broadcast_rows:
-        return latest_per_id(df, key, order)
+        return latest_per_id(transform(df), key, order)
     side = checked_broadcast(dups, max_broadcast_rows, rows=n)
-    unique = df.join(side, key, "left_anti")
-    repeated = latest_per_id(df.join(side, key, "left_semi"), key, order)
-    return unique.unionByName(repeated).select(*df.columns)
+    unique = transform(df.join(side, key, "left_anti"))
+    again = latest_per_id(transform(df.join(side, key, "left_semi")), key, order)
+    return unique.unionByName(again).select(*unique.columns)
 
 
 def replace_by_id(

@@ -132,12 +132,17 @@ def classify(
     return out.drop("_is_merged") if "_is_merged" in out.columns else out
 
 
-def kept_records(classified: DataFrame, spec: EntitySpec, *, dedup: bool = True) -> DataFrame:
-    """Cleaned kept records, one row per short ID when ``dedup``."""
+def kept_records(
+    classified: DataFrame, spec: EntitySpec, *, dedup: bool = True, repeated: DataFrame | None = None
+) -> DataFrame:
+    """Cleaned kept records, one row per short ID when ``dedup``. The split
+    between unique and repeated IDs happens before cleaning, so each record
+    is cleaned once. ``repeated`` may give the repeated short IDs."""
     kept = classified.where(F.col("_disposition") == "kept").withColumn("id", F.col("_key"))
     kept = kept.drop(*[c for c in HELPER_COLUMNS if c in kept.columns])
-    cleaned = spec.cleaner(kept)
-    return one_row_per_id(cleaned) if dedup else cleaned
+    if not dedup:
+        return spec.cleaner(kept)
+    return one_row_per_id(kept, repeated=repeated, transform=spec.cleaner)
 
 
 def dispositions(classified: DataFrame) -> DataFrame:
@@ -249,8 +254,7 @@ def load_entity(
     )
 
     table = VersionedTable(spark, out_root, spec.name, version)
-    rows = one_row_per_id(kept_records(classified, spec, dedup=False), repeated=repeated)
-    table.write(rows, merge=True)
+    table.write(kept_records(classified, spec, repeated=repeated), merge=True)
 
     quarantine_path = f"{out_root}/quarantine"
     rejects(outcome, spec.name, version).write.mode("append").parquet(quarantine_path)
