@@ -174,3 +174,18 @@ def test_scan_of_all_archives_has_no_line_numbers(spark, tree):
     lines = read_jsonl_files(spark, tree, None)
     assert lines.where(F.col("line_no").isNotNull()).count() == 0
     assert lines.select("source_file").distinct().count() == 3
+
+
+def test_versioned_writes_leave_other_versions_alone(spark, scratch):
+    from scholarsnap.sinks.versioned import VersionedTable
+
+    old = VersionedTable(spark, scratch, "venues", "2022_09_30")
+    old.write(spark.createDataFrame([("V1", "a")], "id string, name string"), merge=False)
+    before = sorted(tuple(r) for r in old.read().collect())
+    current = VersionedTable(spark, scratch, "venues", "2022_10_31")
+    current.write(spark.createDataFrame([("V1", "b"), ("V2", "c")], "id string, name string"), merge=False)
+    current.write(spark.createDataFrame([("V2", "d"), ("V3", "e")], "id string, name string"), merge=True)
+    assert sorted(tuple(r) for r in current.read().collect()) == [("V1", "b"), ("V2", "d"), ("V3", "e")]
+    assert sorted(tuple(r) for r in old.read().collect()) == before
+    assert sorted(os.listdir(scratch)) == ["venues_2022_09_30", "venues_2022_10_31"]
+    assert len(os.listdir(os.path.join(scratch, "venues_2022_10_31", "data"))) == 2
