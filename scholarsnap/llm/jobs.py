@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .exact_dedup import find_copies
 from .quality import fit_quality
 from .storage import labelled_sample
 from .toxicity import fit_toxicity
@@ -51,3 +52,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from labels outside fold 1 of 3."""
     model = fit_toxicity(_examples(spark, folder, "toxic", 3, 1))
     return _scored(_table(spark, folder, "documents"), model.score(F.col("text")), 3, 1)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the one that stays of those with an equal text."""
+    return find_copies(_table(spark, folder, "documents"))
