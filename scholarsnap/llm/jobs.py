@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from .exact_dedup import find_copies
 from .quality import fit_quality
+from .simhash import find_near_copies
 from .storage import labelled_sample
 from .toxicity import fit_toxicity
 
@@ -57,3 +58,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of those with an equal text."""
     return find_copies(_table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash of every document and the group of near copies it is in."""
+    return find_near_copies(_table(spark, folder, "documents"), shingle_words=4, max_distance=4)
