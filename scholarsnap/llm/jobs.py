@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .decontaminate import find_passages
 from .exact_dedup import find_copies
+from .mixing import count_words, mixing_plan, with_copies
 from .quality import fit_quality
 from .simhash import find_near_copies
-from .storage import labelled_sample
+from .storage import labelled_sample, stored
 from .toxicity import fit_toxicity
 
 # Labelled documents that a classifier learns from, about.
@@ -63,3 +65,28 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash of every document and the group of near copies it is in."""
     return find_near_copies(_table(spark, folder, "documents"), shingle_words=4, max_distance=4)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in a passage of the benchmark."""
+    found = find_passages(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    hit = F.aggregate("matches.spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    items = F.array_sort(F.array_distinct("matches.items"))
+    found = found.select("doc_id", "matches.n_words", hit.alias("n_hit"), items.alias("items"), "matches.longest")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "longest",
+    )
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix by source weights takes of every document."""
+    documents = _table(spark, folder, "documents")
+    sized = stored(documents.select("doc_id", "source", count_words(F.col("text")).alias("size")), "document-sizes")
+    mixed = with_copies(sized, mixing_plan(sized, "doc_id"), "doc_id")
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
