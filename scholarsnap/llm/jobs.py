@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import run_dir
+from .archive import header_field, page_of, read_archive, write_archive
 from .decontaminate import find_passages
 from .exact_dedup import find_copies
+from .main_text import extract_main_text
 from .mixing import count_words, mixing_plan, with_copies
 from .quality import fit_quality
+from .secrets import secrets
 from .simhash import find_near_copies
 from .storage import labelled_sample, stored
 from .toxicity import fit_toxicity
@@ -90,3 +94,37 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     sized = stored(documents.select("doc_id", "source", count_words(F.col("text")).alias("size")), "document-sizes")
     mixed = with_copies(sized, mixing_plan(sized, "doc_id"), "doc_id")
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to an archive, then tell what its records hold."""
+    path = run_dir(spark, "page-archive")
+    write_archive(_table(spark, folder, "pages"), path)
+    return read_archive(spark, path).select(
+        page_of("WARC-Record-ID").alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        header_field("WARC-Type").alias("record_type"),
+        page_of("WARC-Refers-To").alias("refers_to"),
+    )
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts, and all spans as text."""
+    found = _table(spark, folder, "documents").select("doc_id", secrets(F.col("text")).alias("found"))
+    base = F.filter("found", lambda s: s["kind"].isin("assign", "access", "hex"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])))
+
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), digest, listed(F.col("found")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    texts = _table(spark, folder, "pages").select("page_id", "url", extract_main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
