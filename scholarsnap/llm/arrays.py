@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 
 # Characters handled at once; a longer text makes a block of its own.
 BLOCK_CHARS = 1 << 21
+_BASE = 0x9E3779B97F4A7C15
 
 
 def text_blocks(texts: pa.Array, limit: int = BLOCK_CHARS) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -35,3 +36,28 @@ def range_sums(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.
     """Sum of ``values[start:stop]`` for each range; 0 where it is empty."""
     sums = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])
     return sums[np.maximum(starts, stops)] - sums[starts]
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base & (2**64 - 1), np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
+
+
+def hash_sums(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``range_hashes`` needs to hash any range of ``points``."""
+    sums = np.zeros(len(points) + 1, np.uint64)
+    np.cumsum((points + np.uint64(1)) * _powers(_BASE, len(points)), out=sums[1:])
+    return sums, _powers(pow(_BASE, -1, 2**64), len(points) + 1)
+
+
+def range_hashes(sums: tuple[np.ndarray, np.ndarray], begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of ranges; equal runs of characters have equal hashes
+    wherever they stand."""
+    mixed = (sums[0][end] - sums[0][begin]) * sums[1][begin]
+    mixed ^= mixed >> np.uint64(31)
+    return mixed * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def run_hashes(points: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return range_hashes(hash_sums(points), begin, end)

@@ -14,6 +14,7 @@ from ..session import run_dir
 from .archive import header_field, page_of, read_archive, write_archive
 from .decontaminate import find_passages
 from .exact_dedup import find_copies
+from .language import fit_language, language_sample
 from .main_text import extract_main_text
 from .mixing import count_words, mixing_plan, with_copies
 from .quality import fit_quality
@@ -24,6 +25,8 @@ from .toxicity import fit_toxicity
 
 # Labelled documents that a classifier learns from, about.
 TRAINING_DOCUMENTS = 10_000
+# Documents of each language that its model learns from, about.
+LANGUAGE_DOCUMENTS = 1_000
 # Score from which a text counts as having the property.
 DECISION = 0.7
 
@@ -128,3 +131,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     texts = _table(spark, folder, "pages").select("page_id", "url", extract_main_text(F.col("html")).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def identify_languages(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Language of every document, learned from those outside fold 0 of 5."""
+    documents = _table(spark, folder, "documents")
+    held_out = _fold("doc_id", 5) == 0
+    model = fit_language(language_sample(documents.where(~held_out), LANGUAGE_DOCUMENTS), vocabulary)
+    found = documents.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")

@@ -112,3 +112,12 @@ def with_copies(sized: DataFrame, plan: pa.Table, key: str) -> DataFrame:
     rows = rows.withColumn("copies", F.col("_whole").cast("int") + drawn.cast("int"))
     rows = rows.withColumn("source_size", F.col("source_size").cast("long"))
     return rows.drop("_whole", "_missing", "_chance", "_bucket", "_cut", "_gap", "_filler", "_rank")
+
+
+def mix(df: DataFrame, sized: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+    """The documents that the mix takes, with ``copies``, how often it takes
+    each. ``sized`` holds ``key``, ``source`` and ``size`` of all of them."""
+    plan = mixing_plan(sized, key)
+    rows = df.select(F.struct("*").alias("_row"), key, F.col(source).alias("source"), count_words(F.col(text)).alias("size"))
+    taken = with_copies(rows, plan, key).where("copies > 0")
+    return taken.select(*[F.col("_row")[name].alias(name) for name in df.columns if name != "copies"], "copies")

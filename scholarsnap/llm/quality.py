@@ -21,20 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import text_blocks
+from .arrays import run_hashes, text_blocks
 
 SLOT_BITS = 14
 DIMENSIONS = 16
 NONZERO = 4
 BLOCK_CHARS = 1 << 19
 SUM_PARTS = 16
-_BASE = 0x9E3779B97F4A7C15
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    steps = np.full(n, base & (2**64 - 1), np.uint64)
-    steps[:1] = 1
-    return np.multiply.accumulate(steps)
 
 
 def word_slots(points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,12 +43,7 @@ def word_slots(points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     begin, end = edges[:-1], edges[1:]
     wordy = kind[begin] > 0
     begin, end = begin[wordy], end[wordy]
-    sums = np.zeros(len(points) + 1, np.uint64)
-    np.cumsum((points + np.uint64(1)) * _powers(_BASE, len(points)), out=sums[1:])
-    inverse = _powers(pow(_BASE, -1, 2**64), len(points))
-    mixed = (sums[end] - sums[begin]) * inverse[begin]
-    mixed ^= mixed >> np.uint64(31)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed = run_hashes(points, begin, end)
     return (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.uint16), np.searchsorted(begin, starts)
 
 
