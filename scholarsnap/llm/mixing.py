@@ -4,8 +4,8 @@ A source's target is its weight's share of all words, at most ``max_copies``
 times its own. Every document gets the whole copies that all of its source can
 have. What is missing is drawn by Pareto order sampling: documents are ranked
 by the odds of a random number over the odds of their inclusion, and the first
-ones are taken until the missing words are reached; one more document, that
-whose size fits best, closes the gap.
+ones are taken until the next would exceed the missing words; then the
+largest documents that fit fill the gap.
 
 The ranks of a source are summed in buckets first. Only the bucket in which the
 sample ends is looked at row by row, so no task gets a whole source.
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 WEIGHTS = (5, 2, 1)
 BUCKETS = 1 << 12
 SEED = 17
+# Share of a target that needn't be filled up.
+TOLERANCE = 1e-3
 
 
 def count_words(text: Column) -> Column:
@@ -61,8 +63,8 @@ def _planned(df: DataFrame, plan: pa.Table) -> DataFrame:
 
 
 def _lines(rows: list[dict]) -> pa.Table:
-    numbers = ("source_size", "target", "_whole", "_missing", "_chance", "_bucket", "_cut", "_gap", "_filler")
-    return pa.Table.from_pylist(rows, pa.schema([("_source", pa.string()), *((name, pa.float64()) for name in numbers)]))
+    numbers = ("source_size", "target", "_whole", "_missing", "_chance", "_bucket", "_cut", "_gap")
+    return pa.Table.from_pylist(rows, pa.schema([("_source", pa.string()), *((name, pa.float64()) for name in numbers), ("_fillers", pa.list_(pa.float64()))]))
 
 
 def mixing_plan(sized: DataFrame, key: str, weights: tuple[float, ...] = WEIGHTS, max_copies: int = 3) -> pa.Table:
@@ -79,7 +81,7 @@ def mixing_plan(sized: DataFrame, key: str, weights: tuple[float, ...] = WEIGHTS
         missing = max(0.0, wanted[name] - whole * size)
         chance = min(max(missing / max(size, 1), 1e-12), 1 - 1e-12)
         plan[name] = {"_source": name, "source_size": size, "target": wanted[name], "_whole": whole}
-        plan[name] |= {"_missing": missing, "_chance": chance, "_cut": -1.0, "_filler": -1.0, "_bucket": -1.0, "_gap": missing}
+        plan[name] |= {"_missing": missing, "_chance": chance, "_cut": -1.0, "_bucket": -1.0, "_gap": missing, "_fillers": []}
 
     def ranked() -> DataFrame:
         rows = _planned(sized.where("size > 0"), _lines(list(plan.values()))).where("_missing >= 1")
@@ -96,10 +98,14 @@ def mixing_plan(sized: DataFrame, key: str, weights: tuple[float, ...] = WEIGHTS
     for row in upto.groupBy("source", "_gap").agg(F.max("_rank").alias("_cut"), F.max("_upto").alias("_upto")).collect():
         plan[row["source"]] |= {"_cut": row["_cut"], "_gap": row["_gap"] - row["_upto"]}
 
-    miss = F.abs(F.col("size") - F.col("_gap"))
-    fitting = ranked().where("_bucket >= 0 AND _rank > _cut").where(miss < F.col("_gap"))
-    for row in fitting.groupBy("source").agg(F.min(F.struct(miss, "_rank"))["_rank"].alias("_filler")).collect():
-        plan[row["source"]]["_filler"] = row["_filler"]
+    found = True
+    while found:
+        fitting = ranked().where((F.col("_gap") > F.col("target") * TOLERANCE) & (F.col("size") <= F.col("_gap")))
+        fitting = fitting.where((F.col("_rank") > F.col("_cut")) & ~F.array_contains("_fillers", F.col("_rank")))
+        found = fitting.groupBy("source").agg(F.max(F.struct("size", "_rank")).alias("best")).collect()
+        for source, best in found:
+            plan[source]["_fillers"].append(best["_rank"])
+            plan[source]["_gap"] -= best["size"]
     return _lines(list(plan.values()))
 
 
@@ -108,10 +114,10 @@ def with_copies(sized: DataFrame, plan: pa.Table, key: str) -> DataFrame:
     the mix takes the document. Rows alike in key, source and size are taken
     alike."""
     rows = _planned(sized, plan).withColumn("_rank", _rank(key))
-    drawn = (F.col("_missing") >= 1) & ((F.col("_rank") <= F.col("_cut")) | (F.col("_rank") == F.col("_filler")))
+    drawn = (F.col("_missing") >= 1) & ((F.col("_rank") <= F.col("_cut")) | F.array_contains("_fillers", F.col("_rank")))
     rows = rows.withColumn("copies", F.col("_whole").cast("int") + drawn.cast("int"))
     rows = rows.withColumn("source_size", F.col("source_size").cast("long"))
-    return rows.drop("_whole", "_missing", "_chance", "_bucket", "_cut", "_gap", "_filler", "_rank")
+    return rows.drop("_whole", "_missing", "_chance", "_bucket", "_cut", "_gap", "_fillers", "_rank")
 
 
 def mix(df: DataFrame, sized: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
