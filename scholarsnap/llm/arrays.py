@@ -32,12 +32,6 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_CHARS) -> Iterator[tuple[int
         first = last
 
 
-def range_sums(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """Sum of ``values[start:stop]`` for each range; 0 where it is empty."""
-    sums = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])
-    return sums[np.maximum(starts, stops)] - sums[starts]
-
-
 def _powers(base: int, n: int) -> np.ndarray:
     steps = np.full(n, base & (2**64 - 1), np.uint64)
     steps[:1] = 1

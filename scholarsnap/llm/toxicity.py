@@ -1,8 +1,9 @@
 """Toxicity scores of texts from character n-grams.
 
-A linear classifier over the shares that hashed n-grams of lower-case
-characters have in a text. Each share is scaled by the n-gram's naive Bayes
-log-count ratio: how much commoner it is in toxic examples than in others.
+A linear classifier over hashed n-grams of lower-case characters. An n-gram's
+value is the root of its share in the text, so every text has length one. It is
+scaled by the n-gram's naive Bayes log-count ratio: how much commoner it is in
+toxic examples than in others.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import range_sums, text_blocks
+from .arrays import text_blocks
 from .storage import stored
 
 ORDERS = (3, 4, 5)
 SLOT_BITS = 18
-FEATURES = 4096
-SMOOTHING = 1e-5
+FEATURES = 1024
+SMOOTHING = 1e-3
+TOXIC_WEIGHT = 4  # of an example against a clean one, as toxic ones are rare
+PENALTY = 1e-3
 
 
 def gram_slots(points: np.ndarray, n: int) -> np.ndarray:
@@ -35,21 +38,21 @@ def gram_slots(points: np.ndarray, n: int) -> np.ndarray:
     return (mixed * np.uint32(0xC2B2AE35)) >> np.uint32(32 - SLOT_BITS)
 
 
-def gram_shares(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text, its distinct slots and their shares."""
-    for _, _, points, starts in text_blocks(pc.utf8_lower(texts)):
+def gram_values(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, its distinct slots and their values."""
+    for _, _, points, starts in text_blocks(pc.utf8_lower(pc.fill_null(texts, ""))):
         slots = [(n, gram_slots(points, n)) for n in ORDERS]
         for begin, end in zip(starts[:-1], starts[1:]):
             own = np.concatenate([of_n[begin : max(begin, end - n + 1)] for n, of_n in slots])
             distinct, counts = np.unique(own, return_counts=True)
-            yield distinct, counts / max(1, len(own))
+            yield distinct, np.sqrt(counts / max(1, len(own)))
 
 
-def _share_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _value_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums, texts = np.zeros((2, 1 << SLOT_BITS)), np.zeros(2)
     for batch in batches:
-        for label, (slots, shares) in zip(batch.column(1).to_pylist(), gram_shares(batch.column(0))):
-            sums[int(label > 0), slots] += shares
+        for label, (slots, values) in zip(batch.column(1).to_pylist(), gram_values(batch.column(0))):
+            sums[int(label > 0), slots] += values
             texts[int(label > 0)] += 1
     used = np.flatnonzero(sums.any(axis=0))
     columns = [pa.array(np.append(used, -1)), *(pa.array(np.append(s[used], n)) for s, n in zip(sums, texts))]
@@ -62,16 +65,8 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        out = np.zeros(len(texts))
-        for lo, hi, points, starts in text_blocks(pc.utf8_lower(pc.fill_null(texts, ""))):
-            total, grams = np.zeros(hi - lo), np.zeros(hi - lo)
-            for n in ORDERS:
-                begin = np.minimum(starts[:-1], max(0, len(points) - n + 1))
-                end = np.maximum(begin, starts[1:] - n + 1)
-                total += range_sums(self.weights[gram_slots(points, n)], begin, end)
-                grams += end - begin
-            out[lo:hi] = total / np.maximum(grams, 1)
-        return 1 / (1 + np.exp(-np.clip(out + self.bias, -50, 50)))
+        logits = np.array([self.weights[slots] @ values for slots, values in gram_values(texts)])
+        return 1 / (1 + np.exp(-np.clip(logits + self.bias, -50, 50)))
 
     def score(self, text: Column) -> Column:
         """Probability that a text is toxic. Null, empty and very short texts
@@ -91,7 +86,7 @@ def fit_toxicity(examples: DataFrame) -> ToxicityModel:
     sample of labelled texts. Without examples of both labels, every text gets
     the share of toxic ones."""
     examples = stored(examples.select(F.coalesce("text", F.lit("")).alias("text"), "label"), "toxicity-examples")
-    sums = examples.mapInArrow(_share_sums, "slot long, clean double, toxic double")
+    sums = examples.mapInArrow(_value_sums, "slot long, clean double, toxic double")
     sums = sums.groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
     slots = sums["slot"].to_numpy()
     clean, toxic = np.zeros(1 << SLOT_BITS), np.zeros(1 << SLOT_BITS)
@@ -110,7 +105,7 @@ def fit_toxicity(examples: DataFrame) -> ToxicityModel:
 
     def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(place[s][place[s] >= 0], (v * ratios[s])[place[s] >= 0]) for s, v in gram_shares(batch.column(0))]
+            rows = [(place[s][place[s] >= 0], (v * ratios[s])[place[s] >= 0]) for s, v in gram_values(batch.column(0))]
             columns = [
                 pa.array([r[0] for r in rows], pa.list_(pa.int32())),
                 pa.array([r[1] for r in rows], pa.list_(pa.float32())),
@@ -135,8 +130,10 @@ def _fit_linear(rows: pa.Table, width: int, steps: int = 200) -> tuple[np.ndarra
     m, v = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
         error = 1 / (1 + np.exp(-np.bincount(owner, x * w[features], len(y)) - w[-1])) - y
-        slope = np.append(np.bincount(features, x * error[owner], width) + 1e-5 * len(y) * w[:-1], error.sum()) / len(y)
+        error *= np.where(y > 0, TOXIC_WEIGHT, 1)
+        slope = np.append(np.bincount(features, x * error[owner], width), error.sum()) / len(y)
+        slope[:-1] += PENALTY * w[:-1]
         m += 0.1 * (slope - m)
         v += 0.01 * (slope * slope - v)
-        w -= 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
+        w -= 0.1 * (1 - step / (steps + 1)) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
     return w[:-1] * scale, float(w[-1])
