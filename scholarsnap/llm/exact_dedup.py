@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .marks import marks, with_mark
+from .marks import marks, row_hashes, with_mark, without_rows
 from .storage import stored
 
 # Fingerprints of a run, about.
@@ -77,17 +77,20 @@ def repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:
     return filters.groupBy("quotient").applyInArrow(merge, "fingerprint long, copies long")
 
 
-def _candidates(df: DataFrame, text: str, fingerprints: DataFrame) -> DataFrame:
-    """``df`` with the boolean ``_marked``: the text may have a copy."""
-    repeated = repeated_fingerprints(fingerprints).select("fingerprint")
-    return with_mark(df, F.xxhash64(normalised(F.col(text))), stored(marks(repeated), "repeated-texts"))
+def _groups(df: DataFrame, key: str, text: str, fingerprints: DataFrame) -> DataFrame:
+    """``(_digest, keep_id, group_size)`` of the texts that several rows hold,
+    found equal byte by byte."""
+    repeated = stored(marks(repeated_fingerprints(fingerprints).select("fingerprint")), "repeated-texts")
+    candidates = with_mark(df.select(key, text), F.xxhash64(normalised(F.col(text))), repeated).where("_marked")
+    equal = candidates.groupBy(normalised(F.col(text)).alias("_text"))
+    groups = equal.agg(F.min(key).alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
+    return stored(groups.select(F.unhex(F.sha2("_text", 256)).alias("_digest"), "keep_id", "group_size"), "equal-texts")
 
 
-def _groups(candidates: DataFrame, key: str, text: str) -> DataFrame:
-    """Texts held by several rows, found equal byte by byte."""
-    equal = candidates.where("_marked").groupBy(normalised(F.col(text)).alias("_text"))
-    groups = equal.agg(F.min(key).alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
-    return groups.select(F.unhex(F.sha2("_text", 256)).alias("_digest"), "keep_id", "group_size")
+def _digests(df: DataFrame, key: str, text: str, *more: Column) -> DataFrame:
+    plain = normalised(F.col(text))
+    columns = [F.xxhash64(plain).alias("_fingerprint"), F.unhex(F.sha2(plain, 256)).alias("_digest")]
+    return stored(df.select(F.col(key), *columns, *more), "text-digests")
 
 
 def find_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -97,15 +100,8 @@ def find_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
     Texts are equal when they are identical once runs of white space are one
     space; a null text is empty. Exactly one row of a group is kept, also where
     its key repeats. A null key comes after all others."""
-    digests = df.select(
-        F.monotonically_increasing_id().alias("_row"),
-        F.col(key),
-        F.xxhash64(normalised(F.col(text))).alias("_fingerprint"),
-        F.unhex(F.sha2(normalised(F.col(text)), 256)).alias("_digest"),
-    )
-    digests = stored(digests, "text-digests")
-    groups = _groups(_candidates(df.select(key, text), text, digests.select("_fingerprint")), key, text)
-    groups = stored(groups, "equal-texts")
+    digests = _digests(df, key, text, F.monotonically_increasing_id().alias("_row"))
+    groups = _groups(df, key, text, digests.select("_fingerprint"))
     first = digests.join(groups, "_digest").where(F.col(key).eqNullSafe(F.col("keep_id")))
     first = first.groupBy("_digest").agg(
         F.min("_row").alias("_kept"), F.first("keep_id").alias("keep_id"), F.first("group_size").alias("group_size")
@@ -121,15 +117,16 @@ def find_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
 
 
 def drop_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``df`` without the rows that ``find_copies`` does not keep."""
-    fingerprints = df.select(F.xxhash64(normalised(F.col(text))).alias("_fingerprint"))
-    candidates = _candidates(df, text, fingerprints)
-    groups = stored(_groups(candidates, key, text), "equal-texts")
-    digest = F.unhex(F.sha2(normalised(F.col(text)), 256))
-    marked = candidates.where("_marked").withColumn("_digest", digest)
-    single = marked.join(groups, "_digest", "left_anti")
-    keeper = groups.select("_digest", F.col("keep_id").alias("_keep"))
-    same_key = marked[key].eqNullSafe(keeper["_keep"])
-    kept = marked.join(keeper, (marked["_digest"] == keeper["_digest"]) & same_key, "left_semi")
-    kept = kept.dropDuplicates([key, "_digest"])
-    return candidates.where("NOT _marked").unionByName(single.unionByName(kept).drop("_digest")).drop("_marked")
+    """``df`` with one row of each group of equal texts: that with the
+    smallest key."""
+    digests = _digests(df, key, text, *row_hashes(key, text))
+    groups = _groups(df, key, text, digests.select("_fingerprint"))
+    members = digests.join(groups, "_digest").withColumn("_first", F.col(key).eqNullSafe(F.col("keep_id")))
+    # Rows of the smallest key may differ in white space: one of them is kept.
+    kept = members.where("_first").groupBy("_digest").agg(F.min(F.struct("_row", "_also")).alias("_kept"))
+    kept = stored(kept.select("_kept._row", "_kept._also"), "kept-rows")
+    again = members.where("_first").groupBy("_row", "_also").agg(F.count("*").alias("_n"))
+    repeated = again.where("_n > 1").join(kept, ["_row", "_also"], "left_semi")
+    dropped = members.join(kept, ["_row", "_also"], "left_anti")
+    dropped, repeated = (stored(rows.select("_row", "_also"), "copied-rows") for rows in (dropped, repeated))
+    return without_rows(df, [key, text], dropped, repeated)

@@ -36,3 +36,22 @@ def with_mark(df: DataFrame, hashed: Column, bitmap: DataFrame, name: str = "_ma
     joined = joined.join(F.broadcast(bitmap), "_word", "left")
     marked = F.coalesce(F.col("_bits").bitwiseAND(_bit(F.col("_hash"))) != 0, F.lit(False))
     return joined.withColumn(name, marked).drop("_word", "_bits", "_hash")
+
+
+def row_hashes(*columns: str) -> list[Column]:
+    """Two hashes that tell a row by the values of ``columns``."""
+    return [F.xxhash64(*columns).alias("_row"), F.xxhash64(*columns, F.lit("again")).alias("_also")]
+
+
+def without_rows(df: DataFrame, columns: list[str], dropped: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``df`` without the rows in ``dropped`` and with one of each in
+    ``repeated``, both given by ``row_hashes`` of ``columns``. Only those rows
+    are shuffled, and the few that share a mark with them."""
+    pair = ["_row", "_also"]
+    listed = dropped.select(pair).unionByName(repeated.select(pair))
+    first, second = row_hashes(*columns)
+    marked = with_mark(df.withColumn("_row", first).withColumn("_also", second), F.col("_row"), marks(listed))
+    some = marked.where("_marked")
+    others = some.join(listed, pair, "left_anti")
+    single = some.join(repeated, pair, "left_semi").dropDuplicates(pair)
+    return marked.where("NOT _marked").unionByName(others).unionByName(single).drop("_marked", *pair)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .marks import marks, with_mark
+from .marks import row_hashes, without_rows
 from .storage import stored
 
 SEED = 42
@@ -153,13 +153,14 @@ def drop_near_copies(
 ) -> DataFrame:
     """``df`` with one row of each group of near copies: that with the
     smallest key."""
-    named = stored(df.withColumn("_simhash", fingerprint(F.col(text), shingle_words)), "simhashed-texts")
-    prints = named.select(F.col(key), F.col("_simhash").alias("fingerprint"))
-    groups = stored(near_groups(prints, key, max_distance).where("rows > 1"), "near-copies")
-    marked = with_mark(named, F.col("_simhash"), marks(groups.select("fingerprint")))
-    grouped = groups.select(F.col("fingerprint").alias("_simhash"), "root", F.col("component_id").alias("_keep"))
-    members = marked.where("_marked")
-    single = members.join(grouped, "_simhash", "left_anti")
-    kept = members.join(grouped, "_simhash").where(F.col(key).eqNullSafe(F.col("_keep")))
-    kept = kept.dropDuplicates(["root"]).drop("root", "_keep")
-    return marked.where("NOT _marked").unionByName(single).unionByName(kept).drop("_simhash", "_marked")
+    rows = df.select(F.col(key), *row_hashes(key, text), fingerprint(F.col(text), shingle_words).alias("fingerprint"))
+    rows = stored(rows, "simhashes")
+    groups = near_groups(rows, key, max_distance).where("rows > 1")
+    members = stored(rows.join(groups, "fingerprint"), "near-copies")
+    first = members.where(F.col(key).eqNullSafe(F.col("component_id")))
+    kept = first.groupBy("root").agg(F.min(F.struct("_row", "_also")).alias("_kept")).select("_kept._row", "_kept._also")
+    again = first.groupBy("_row", "_also").agg(F.count("*").alias("_n")).where("_n > 1")
+    repeated = again.join(kept, ["_row", "_also"], "left_semi")
+    dropped = members.join(kept, ["_row", "_also"], "left_anti")
+    dropped, repeated = (stored(rows.select("_row", "_also"), "copied-rows") for rows in (dropped, repeated))
+    return without_rows(df, [key, text], dropped, repeated)
