@@ -71,8 +71,8 @@ def write_archive(pages: DataFrame, path: str, captured: str = "1970-01-01T00:00
 
     hashed = F.xxhash64("address")
     pages = with_mark(pages.select("address", "payload"), hashed, marks(shared.select(hashed.alias("hash"))))
-    once = pages.where("_marked").groupBy("address").agg(F.first("payload").alias("payload"))
-    pages.where("NOT _marked").drop("_marked").unionByName(once).write.parquet(f"{path}/payloads")
+    once = pages.where("__marked").groupBy("address").agg(F.first("payload").alias("payload"))
+    pages.where("NOT __marked").drop("__marked").unionByName(once).write.parquet(f"{path}/payloads")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

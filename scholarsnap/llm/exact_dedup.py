@@ -81,7 +81,7 @@ def _groups(df: DataFrame, key: str, text: str, fingerprints: DataFrame) -> Data
     """``(_digest, keep_id, group_size)`` of the texts that several rows hold,
     found equal byte by byte."""
     repeated = stored(marks(repeated_fingerprints(fingerprints).select("fingerprint")), "repeated-texts")
-    candidates = with_mark(df.select(key, text), F.xxhash64(normalised(F.col(text))), repeated).where("_marked")
+    candidates = with_mark(df.select(key, text), F.xxhash64(normalised(F.col(text))), repeated).where("__marked")
     equal = candidates.groupBy(normalised(F.col(text)).alias("_text"))
     groups = equal.agg(F.min(key).alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
     return stored(groups.select(F.unhex(F.sha2("_text", 256)).alias("_digest"), "keep_id", "group_size"), "equal-texts")
@@ -100,18 +100,18 @@ def find_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
     Texts are equal when they are identical once runs of white space are one
     space; a null text is empty. Exactly one row of a group is kept, also where
     its key repeats. A null key comes after all others."""
-    digests = _digests(df, key, text, F.monotonically_increasing_id().alias("_row"))
+    digests = _digests(df, key, text, F.monotonically_increasing_id().alias("__row"))
     groups = _groups(df, key, text, digests.select("_fingerprint"))
     first = digests.join(groups, "_digest").where(F.col(key).eqNullSafe(F.col("keep_id")))
     first = first.groupBy("_digest").agg(
-        F.min("_row").alias("_kept"), F.first("keep_id").alias("keep_id"), F.first("group_size").alias("group_size")
+        F.min("__row").alias("_kept"), F.first("keep_id").alias("keep_id"), F.first("group_size").alias("group_size")
     )
     rows = digests.join(first, "_digest", "left")
     return rows.select(
         key,
         F.when(F.col("_kept").isNull(), F.col(key)).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-        F.coalesce(F.col("_row") == F.col("_kept"), F.lit(True)).alias("kept"),
+        F.coalesce(F.col("__row") == F.col("_kept"), F.lit(True)).alias("kept"),
         F.lower(F.hex("_digest")).alias("text_sha256"),
     )
 
@@ -123,10 +123,10 @@ def drop_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
     groups = _groups(df, key, text, digests.select("_fingerprint"))
     members = digests.join(groups, "_digest").withColumn("_first", F.col(key).eqNullSafe(F.col("keep_id")))
     # Rows of the smallest key may differ in white space: one of them is kept.
-    kept = members.where("_first").groupBy("_digest").agg(F.min(F.struct("_row", "_also")).alias("_kept"))
-    kept = stored(kept.select("_kept._row", "_kept._also"), "kept-rows")
-    again = members.where("_first").groupBy("_row", "_also").agg(F.count("*").alias("_n"))
-    repeated = again.where("_n > 1").join(kept, ["_row", "_also"], "left_semi")
-    dropped = members.join(kept, ["_row", "_also"], "left_anti")
-    dropped, repeated = (stored(rows.select("_row", "_also"), "copied-rows") for rows in (dropped, repeated))
+    kept = members.where("_first").groupBy("_digest").agg(F.min(F.struct("__row", "__also")).alias("_kept"))
+    kept = stored(kept.select("_kept.__row", "_kept.__also"), "kept-rows")
+    again = members.where("_first").groupBy("__row", "__also").agg(F.count("*").alias("_n"))
+    repeated = again.where("_n > 1").join(kept, ["__row", "__also"], "left_semi")
+    dropped = members.join(kept, ["__row", "__also"], "left_anti")
+    dropped, repeated = (stored(rows.select("__row", "__also"), "copied-rows") for rows in (dropped, repeated))
     return without_rows(df, [key, text], dropped, repeated)

@@ -27,31 +27,31 @@ def _bit(hashed: Column) -> Column:
 def marks(hashes: DataFrame) -> DataFrame:
     """The bitmap of a frame with one long column of hashes."""
     hashed = F.col(hashes.columns[0])
-    return hashes.groupBy(_word(hashed).alias("_word")).agg(F.bit_or(_bit(hashed)).alias("_bits"))
+    return hashes.groupBy(_word(hashed).alias("__word")).agg(F.bit_or(_bit(hashed)).alias("__bits"))
 
 
-def with_mark(df: DataFrame, hashed: Column, bitmap: DataFrame, name: str = "_marked") -> DataFrame:
+def with_mark(df: DataFrame, hashed: Column, bitmap: DataFrame, name: str = "__marked") -> DataFrame:
     """``df`` with a boolean: the row's hash may be in the marked set."""
-    joined = df.withColumn("_hash", hashed).withColumn("_word", _word(F.col("_hash")))
-    joined = joined.join(F.broadcast(bitmap), "_word", "left")
-    marked = F.coalesce(F.col("_bits").bitwiseAND(_bit(F.col("_hash"))) != 0, F.lit(False))
-    return joined.withColumn(name, marked).drop("_word", "_bits", "_hash")
+    joined = df.withColumn("__hash", hashed).withColumn("__word", _word(F.col("__hash")))
+    joined = joined.join(F.broadcast(bitmap), "__word", "left")
+    marked = F.coalesce(F.col("__bits").bitwiseAND(_bit(F.col("__hash"))) != 0, F.lit(False))
+    return joined.withColumn(name, marked).drop("__word", "__bits", "__hash")
 
 
 def row_hashes(*columns: str) -> list[Column]:
     """Two hashes that tell a row by the values of ``columns``."""
-    return [F.xxhash64(*columns).alias("_row"), F.xxhash64(*columns, F.lit("again")).alias("_also")]
+    return [F.xxhash64(*columns).alias("__row"), F.xxhash64(*columns, F.lit("again")).alias("__also")]
 
 
 def without_rows(df: DataFrame, columns: list[str], dropped: DataFrame, repeated: DataFrame) -> DataFrame:
     """``df`` without the rows in ``dropped`` and with one of each in
     ``repeated``, both given by ``row_hashes`` of ``columns``. Only those rows
     are shuffled, and the few that share a mark with them."""
-    pair = ["_row", "_also"]
+    pair = ["__row", "__also"]
     listed = dropped.select(pair).unionByName(repeated.select(pair))
     first, second = row_hashes(*columns)
-    marked = with_mark(df.withColumn("_row", first).withColumn("_also", second), F.col("_row"), marks(listed))
-    some = marked.where("_marked")
+    marked = with_mark(df.withColumn("__row", first).withColumn("__also", second), F.col("__row"), marks(listed))
+    some = marked.where("__marked")
     others = some.join(listed, pair, "left_anti")
     single = some.join(repeated, pair, "left_semi").dropDuplicates(pair)
-    return marked.where("NOT _marked").unionByName(others).unionByName(single).drop("_marked", *pair)
+    return marked.where("NOT __marked").unionByName(others).unionByName(single).drop("__marked", *pair)

@@ -158,9 +158,9 @@ def drop_near_copies(
     groups = near_groups(rows, key, max_distance).where("rows > 1")
     members = stored(rows.join(groups, "fingerprint"), "near-copies")
     first = members.where(F.col(key).eqNullSafe(F.col("component_id")))
-    kept = first.groupBy("root").agg(F.min(F.struct("_row", "_also")).alias("_kept")).select("_kept._row", "_kept._also")
-    again = first.groupBy("_row", "_also").agg(F.count("*").alias("_n")).where("_n > 1")
-    repeated = again.join(kept, ["_row", "_also"], "left_semi")
-    dropped = members.join(kept, ["_row", "_also"], "left_anti")
-    dropped, repeated = (stored(rows.select("_row", "_also"), "copied-rows") for rows in (dropped, repeated))
+    kept = first.groupBy("root").agg(F.min(F.struct("__row", "__also")).alias("_kept")).select("_kept.__row", "_kept.__also")
+    again = first.groupBy("__row", "__also").agg(F.count("*").alias("_n")).where("_n > 1")
+    repeated = again.join(kept, ["__row", "__also"], "left_semi")
+    dropped = members.join(kept, ["__row", "__also"], "left_anti")
+    dropped, repeated = (stored(rows.select("__row", "__also"), "copied-rows") for rows in (dropped, repeated))
     return without_rows(df, [key, text], dropped, repeated)
