@@ -28,6 +28,11 @@ SPECIAL_FOLDS = {
     "đ": "d",
     "ð": "d",
     "þ": "th",
+    "ħ": "h",
+    "ŧ": "t",
+    "ı": "i",
+    "ǽ": "ae",
+    "ǿ": "o",
 }
 
 # Unicode blocks holding accented Latin letters: Latin-1 Supplement,
@@ -70,7 +75,8 @@ def fold_keyword(c: Column | str) -> Column:
     out = F.translate(F.lower(col), src, dst)
     for letter, ascii_text in SPECIAL_FOLDS.items():
         out = F.replace(out, F.lit(letter), F.lit(ascii_text))
-    return out
+    # Accents that stand alone after a Latin letter; other scripts need theirs.
+    return F.regexp_replace(out, r"([a-z])[\x{0300}-\x{036F}]+", "$1")
 
 
 def keyword_length(c: Column | str) -> Column:

@@ -390,6 +390,7 @@ def _run_load(
     merged: DataFrame | None = None,
     merged_rows: int | None = None,
     entity_spec=None,
+    mark_finished: bool = True,
 ) -> LoadResult:
     t = _t(spark, root)
     s = entity_spec or spec(entity)
@@ -409,6 +410,7 @@ def _run_load(
         merged_ids=merged,
         merged_rows=merged_rows,
         ignore_ledger=ignore_ledger,
+        mark_finished=mark_finished,
     )
 
 
@@ -494,8 +496,8 @@ def load_concepts(spark: SparkSession, root: str) -> DataFrame:
 
 def load_snapshot(spark: SparkSession, root: str, version: str = CURRENT_VERSION) -> DataFrame:
     """Load all five entities into ``version``, building the merged-ID sets
-    once, and report counts per entity. Data tables and the quarantine table
-    are written before the ledger is appended."""
+    once, and report counts per entity. The ledger is appended once, after
+    all tables and the quarantine table are written."""
     t = _t(spark, root)
     run = run_dir(spark, "load-snapshot")
     ledger = _seeded_ledger(spark, t, run)
@@ -503,13 +505,15 @@ def load_snapshot(spark: SparkSession, root: str, version: str = CURRENT_VERSION
     _merged_id_sets(t.merged_ids).write.partitionBy("entity").parquet(sets_path)
     sets = spark.read.parquet(sets_path)
     sizes = {r["entity"]: r["n"] for r in sets.groupBy("entity").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = []
+    rows, loaded = [], []
     for e in ENTITIES:
         s = spec(e)
         merged = sets.where(F.col("entity") == e).select("id") if s.has_merged_ids else None
         res = _run_load(
-            spark, root, e, version=version, run=run, ledger=ledger, merged=merged, merged_rows=sizes.get(e, 0)
+            spark, root, e, version=version, run=run, ledger=ledger, merged=merged, merged_rows=sizes.get(e, 0),
+            mark_finished=False,
         )
+        loaded.append(spark.read.parquet(res.pending_path).select("entity", "path", "size", "modified"))
         rep = spark.read.parquet(res.report_path)
         rows.append(
             rep.agg(
@@ -520,6 +524,7 @@ def load_snapshot(spark: SparkSession, root: str, version: str = CURRENT_VERSION
                 F.coalesce(F.sum("kept"), F.lit(0)).alias("kept_records"),
             ).select(F.lit(e).alias("entity"), "*", F.lit(res.table.read().count()).alias("kept"))
         )
+    ledger.append(_union(loaded), version)
     out = _union(rows)
     return out.select(
         "entity",
@@ -543,12 +548,13 @@ def load_report(spark: SparkSession, root: str, version: str = CURRENT_VERSION)
 
 
 def resume_load(spark: SparkSession, root: str, version: str = CURRENT_VERSION) -> DataFrame:
-    """Run the works load, then list what a rerun over the same snapshot and
-    the extended ledger would load: nothing."""
+    """Run the works load twice over the same snapshot and ledger, then list
+    what is still to be loaded: nothing. The second run changes no table."""
     t = _t(spark, root)
     run = run_dir(spark, "resume")
     ledger = _seeded_ledger(spark, t, run)
-    _run_load(spark, root, "works", run=run, ledger=ledger)
+    for _ in range(2):
+        _run_load(spark, root, "works", run=run, ledger=ledger)
     again = _pending_files(t.snapshot_files, ledger.read(), version, ["works"])
     return again.select("path", "size", "modified")
 

@@ -84,7 +84,8 @@ def one_row_per_id(
     if n == 0:
         return transform(df)
     if n > max_broadcast_rows:
-        return latest_per_id(transform(df), key, order)
+        keyed = latest_per_id(transform(df.where(F.col(key).isNotNull())), key, order)
+        return keyed.unionByName(transform(df.where(F.col(key).isNull())))
     side = checked_broadcast(dups, max_broadcast_rows, rows=n)
     unique = transform(df.join(side, key, "left_anti"))
     again = latest_per_id(transform(df.join(side, key, "left_semi")), key, order)

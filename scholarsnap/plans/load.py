@@ -26,6 +26,8 @@ materialised, as a small table in the run folder.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +42,7 @@ from scholarsnap.sinks.versioned import VersionedTable
 from scholarsnap.sources.files import data_archives
 from scholarsnap.sources.lines import parse_lines, typed_records
 
+REPORT_DDL = "path string, read bigint, merged bigint, rejected bigint, kept bigint"
 HELPER_COLUMNS = ["_line_no", "_line", "_parsed", "_id_number", "_bad_type", "_reason", "_key", "_disposition"]
 
 
@@ -215,11 +218,14 @@ def load_entity(
     merged_rows: int | None = None,
     ignore_ledger: bool = False,
     strict: bool = False,
+    mark_finished: bool = True,
 ) -> LoadResult:
     """Load one entity into ``<out_root>/<entity>_<version>`` (see the module
     docstring for the steps). ``ignore_ledger`` reloads every listed file (a
     full refresh into a new version). ``strict`` fails before any write when
-    a record is rejected."""
+    a record is rejected. Without ``mark_finished`` the caller appends the
+    pending files to the ledger. If no file is pending and the table exists,
+    nothing is written to it."""
     out_root = out_root.rstrip("/")
     run = f"{out_root}/runs/{spec.name}_{version}_{_run_id()}"
     marks = ledger.marks(version)
@@ -235,6 +241,13 @@ def load_entity(
     pending = spark.read.parquet(pending_path)
     n_files = pending.count()
 
+    table = VersionedTable(spark, out_root, spec.name, version)
+    quarantine_path, report_path = f"{out_root}/quarantine", f"{run}/report"
+    result = LoadResult(spec.name, version, table, quarantine_path, report_path, pending_path)
+    if not n_files and table.exists():
+        spark.createDataFrame([], REPORT_DDL).write.parquet(report_path)
+        return result
+
     records = entity_records(spec, typed=typed, raw_lines=raw_lines, files=pending, file_rows=n_files)
     classified = classify(records, merged_ids if spec.has_merged_ids else None, merged_rows=merged_rows)
 
@@ -253,17 +266,20 @@ def load_entity(
         .checkpoint()
     )
 
-    table = VersionedTable(spark, out_root, spec.name, version)
     table.write(kept_records(classified, spec, repeated=repeated), merge=True)
 
-    quarantine_path = f"{out_root}/quarantine"
-    rejects(outcome, spec.name, version).write.mode("append").parquet(quarantine_path)
+    # An interrupted load may have written its rejects already.
+    rejected = rejects(outcome, spec.name, version)
+    known = quarantine_table(spark, out_root).select([F.col(c).alias(f"_{c}") for c in rejected.columns])
+    same = reduce(and_, [rejected[c].eqNullSafe(known[f"_{c}"]) for c in rejected.columns])
+    rejected = rejected.join(known, same, "left_anti").checkpoint()
+    rejected.write.mode("append").parquet(quarantine_path)
 
-    report_path = f"{run}/report"
     file_report(outcome, pending).write.parquet(report_path)
 
-    ledger.append(pending.select("entity", "path", "size", "modified"), version)
-    return LoadResult(spec.name, version, table, quarantine_path, report_path, pending_path)
+    if mark_finished:
+        ledger.append(pending.select("entity", "path", "size", "modified"), version)
+    return result
 
 
 def _run_id() -> str:

@@ -122,7 +122,7 @@ def conform_value(text: Column, target: DataType) -> Column:
     if isinstance(target, BooleanType):
         return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
     if isinstance(target, (TimestampNTZType, TimestampType, DateType)):
-        return text.try_cast(target)
+        return F.when(text.rlike(r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"), text.try_cast(target))
     return text.try_cast(target)
 
 
@@ -163,9 +163,13 @@ def parse_lines(
     looks_numeric = F.col("_p.id").rlike(r"^[-+0-9.eE]+$")
     df = df.withColumn("_id_double", F.when(looks_numeric, F.from_json(F.col("_line"), "id double")["id"]))
     empty = F.col("_line").isNull() | F.col("_line").rlike(r"^\s*$")
+    # A line is one object if it is still one value inside another object;
+    # whether its fields fit the schema is another matter.
+    wrapped = F.concat(F.lit('{"r":'), F.col("_line"), F.lit(',"z":1}'))
+    wrapped = F.from_json(wrapped, "map<string,string>", {"allowSingleQuotes": "false"})
     one_object = (
-        F.col("_p").isNotNull()
-        & F.col(f"_p.{CORRUPT}").isNull()
+        F.coalesce(F.size(wrapped) == 2, F.lit(False))
+        & F.col("_p").isNotNull()
         & F.col("_line").rlike(r"^\s*\{")
         & F.col("_line").rlike(r"\}\s*$")
     )

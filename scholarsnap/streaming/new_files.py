@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scholarsnap.plans.entities import spec
-from scholarsnap.plans.load import HELPER_COLUMNS, classify, declared_fields, rejects
+from scholarsnap.plans.load import HELPER_COLUMNS, classify, rejects
 from scholarsnap.schemas import RAW_LINES_DDL
 from scholarsnap.sources.lines import entity_glob, parse_lines
 
@@ -59,10 +59,11 @@ def start_stream_load(
 ) -> StreamingQuery:
     """Start the streaming load of ``entity`` lines into ``out_dir``:
     ``records/`` (cleaned rows with ``source_file`` and ``line_no``) and
-    ``quarantine/`` (rejects with file, line and reason)."""
+    ``quarantine/`` (rejects with file, line and reason). Lines that are not
+    one object or lack an ID are rejected; a value of the wrong type is null."""
     s = spec(entity)
     out_dir = out_dir.rstrip("/")
-    parsed = parse_lines(lines.where(F.col("entity") == entity), entity, declared=declared_fields(s))
+    parsed = parse_lines(lines.where(F.col("entity") == entity), entity, declared=[])
     classified = classify(parsed, merged_ids if s.has_merged_ids else None)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -117,7 +117,7 @@ def test_whole_load_and_rerun(spark, tree, scratch):
     assert sorted(r["id"] for r in second.rows().collect()) == ["W1", "W3", "W4"]
     assert quarantine_table(spark, out).count() == 2
     assert ledger.read().count() == 3
-    assert second.table.current_generation() >= gen
+    assert second.table.current_generation() == gen
 
 
 class FailingLedger(Ledger):
@@ -136,6 +136,7 @@ def test_interrupted_load_leaves_no_duplicates(spark, tree, scratch):
     rerun = run_load(spark, tree, out, Ledger(spark, path))
     ids = [r["id"] for r in rerun.rows().collect()]
     assert sorted(ids) == ["W1", "W3", "W4"]
+    assert quarantine_table(spark, out).count() == 2
 
     once = run_load(spark, tree, os.path.join(scratch, "once"), Ledger(spark, os.path.join(scratch, "ledger2")))
     cols = ["id", "doi", "cited_by_count", "abstract", "source_file"]

@@ -212,3 +212,11 @@ def test_level_conforms_to_smallint(spark):
         (12, False), (None, True), (None, True), (None, True), (None, True), (None, False)
     ]
     assert json.loads(json.dumps([r["id"] for r in rows])) == ["C1", "C2", "C3", "C4", "C5", "C6"]
+
+
+def test_folding_covers_letters_with_separate_accents(spark):
+    names = {"İstanbul": "istanbul", "Ħal": "hal", "Ǽ": "ae", "Cafe\u0301": "cafe", "й": "й"}
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    once = fold_keyword("n")
+    assert {r[0]: r[1] for r in df.select("n", once).collect()} == names
+    assert df.where(fold_keyword(once) != once).count() == 0

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scholarsnap.jobs import approx_distinct_ids, export_bulk_ndjson
 from scholarsnap.operators.dedup import latest_per_id, upsert_by_id
+from scholarsnap.sources.lines import parse_lines
 from scholarsnap.operators.joins import checked_broadcast, drop_merged
 from scholarsnap.operators.nested import drop_fields, prune_empty
 from scholarsnap.operators.skew import split_hot_join
@@ -213,13 +214,14 @@ def test_one_row_per_id_agrees_with_the_full_aggregate(spark):
     from scholarsnap.operators.dedup import one_row_per_id
 
     data = [(f"W{i % 50}", f"2022-01-{1 + i % 28:02d}", f"f{i % 4}", i) for i in range(400)]
-    data += [(f"U{i}", None, "f0", i) for i in range(30)] + [(None, None, "f0", -1)]
+    data += [(f"U{i}", None, "f0", i) for i in range(30)] + [(None, None, "f0", -1), (None, None, "f0", -2)]
     df = spark.createDataFrame(data, "id string, updated_date string, source_file string, v int")
     full = rows(latest_per_id(df.where("id IS NOT NULL")))
     split = rows(one_row_per_id(df).where("id IS NOT NULL"))
     assert split == full
     assert rows(one_row_per_id(df, max_broadcast_rows=0).where("id IS NOT NULL")) == full
-    assert one_row_per_id(df).where("id IS NULL").count() == 1
+    for limit in (0, 1000):  # rows without a key all stay, however the rest is merged
+        assert one_row_per_id(df, max_broadcast_rows=limit).where("id IS NULL").count() == 2
     unique = df.where("id LIKE 'U%'")
     assert rows(one_row_per_id(unique)) == rows(unique)
 
@@ -248,3 +250,26 @@ def test_lookups_read_a_written_table(spark, sf0001, scratch):
     some = view.where("doi IS NOT NULL").first()
     hit = search.lookup_exact(view, "doi", [some["doi"], some["doi"]]).collect()
     assert [r["id"] for r in hit] == [some["id"]]
+
+
+def test_changes_that_move_a_value_are_seen(spark):
+    schema = "id string, a struct<x: int, y: int>, b array<string>"
+    old = [("1", (3, None), ["a"]), ("2", None, None), ("3", None, [None, "a"]), ("4", (1, 1), ["a"])]
+    new = [("1", (None, 3), ["a"]), ("2", None, []), ("3", None, ["a"]), ("4", (1, 1), ["a"])]
+    got = diff_records(spark.createDataFrame(old, schema), spark.createDataFrame(new, schema)).collect()
+    assert {r["id"]: r["status"] for r in got} == {"1": "changed", "2": "changed", "3": "changed", "4": "unchanged"}
+
+
+def test_a_line_is_judged_as_an_object_apart_from_its_fields(spark):
+    lines = {
+        """{"id":"W1","ids":{"mag":"abc"}}""": None,
+        """{"id":"W1"}{"id":"W2"}""": "malformed",
+        """{"id":"W1"} and more}""": "malformed",
+        """{'id':'W3'}""": "malformed",
+        """{"id":"W4","updated_date":2022}""": "bad_type",
+        """{"id":"W5","updated_date":"2022-01-04"}""": None,
+    }
+    rows = [("works", "f", i, line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "entity string, source_file string, line_no long, line string")
+    got = {r["_line"]: r["_reason"] for r in parse_lines(df, "works").collect()}
+    assert got == lines
