@@ -770,7 +770,7 @@ def works_citing(spark: SparkSession, root: str, work: str = "W3999000003") -> D
 
 def works_by_author(spark: SparkSession, root: str, author: str = "A5000000055") -> DataFrame:
     w = _loaded_works(_t(spark, root))
-    w = catalog.searchable_works(w).join(w.select("id", "authorships"), "id")
+    w = w.withColumn("author_ids", F.transform("authorships", lambda a: a["author"]["id"]))
     return search.works_by_author(w, author)
 
 

@@ -170,7 +170,7 @@ def clean_works(df: DataFrame) -> DataFrame:
     df = drop_fields(
         df,
         nested={
-            "ids": ["catalog", "openalex", "doi"],
+            "ids": ["catalog", "doi"],
             "host_venue": ["issn_l", "issn", "url", "license", "version"],
         },
     )
