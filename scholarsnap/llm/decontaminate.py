@@ -168,7 +168,6 @@ def _search_column(wanted: Passages) -> Column:
 def _merged(a: Column, b: Column) -> Column:
     """Matches of one text in two parts of a benchmark."""
     spans = F.array_sort(F.concat(a["spans"], b["spans"]))
-    last = lambda done: F.element_at(done, -1)
     joined = F.aggregate(
         spans,
         F.array().cast("array<struct<start: long, stop: long>>"),

@@ -33,7 +33,7 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "nobr", "q", "ruby", "rb", "rp", "rt", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
     "time", "tt", "u", "var", "wbr",
-}
+}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements and words in class, id and role names that speak for and against content.
 CONTENT_ELEMENTS = {"article", "main"}
@@ -45,7 +45,7 @@ BOILERPLATE_WORDS = {
     "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promoted", "recommended",
     "related", "replies", "reply", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget",
-}
+}
 
 # Weights of the classifier; above zero speaks for content.
 INSIDE_CONTENT, INSIDE_BOILERPLATE = 4.0, -6.0
