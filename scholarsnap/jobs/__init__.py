@@ -24,7 +24,7 @@ from scholarsnap.functions.ids import short_doi, short_id, short_id_list, short_
 from scholarsnap.functions.keywords import cap_keyword, fold_keyword, keyword_length
 from scholarsnap.operators.joins import drop_merged as _drop_merged
 from scholarsnap.operators.nested import clean_elements, drop_fields as _drop_fields, prune_empty as _prune_empty
-from scholarsnap.plans import audit, catalog, search
+from scholarsnap.plans import audit, catalog, network, repair, search
 from scholarsnap.plans.entities import (
     ENTITIES,
     clean_authors as _clean_authors,
@@ -709,6 +709,39 @@ def concept_ancestor_closure(spark: SparkSession, root: str) -> DataFrame:
     return audit.ancestor_closure(spark, _clean_concepts(t.concepts))
 
 
+def author_name_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Authors, late ones included, whose search key for the name is shared
+    by several IDs."""
+    t = _t(spark, root)
+    return audit.author_name_collisions(catalog.loaded(t, "authors", listed_only=False, late=t.late_authors))
+
+
+# --- networks ----------------------------------------------------------------------
+
+
+def author_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Works, citations and h-index of every loaded author."""
+    t = _t(spark, root)
+    authors = catalog.loaded(t, "authors", listed_only=False)
+    return network.author_impact(catalog.searchable_works(_loaded_works(t)), authors)
+
+
+def institution_collaborations(spark: SparkSession, root: str) -> DataFrame:
+    """Which two institutions publish together, and in how many works."""
+    return network.institution_collaborations(catalog.searchable_works(_loaded_works(_t(spark, root))))
+
+
+def work_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Influence of every work of a full refresh in the citation network."""
+    return network.work_influence(catalog.loaded(_t(spark, root), "works"))
+
+
+def repair_merged_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links of loaded works, pointed past merged-away records."""
+    t = _t(spark, root)
+    return repair.repair_merged_links(catalog.searchable_works(_loaded_works(t)), t.merged_ids)
+
+
 # --- searchable views ------------------------------------------------------------
 
 
@@ -722,7 +755,7 @@ def searchable_authors(spark: SparkSession, root: str) -> DataFrame:
 
 def searchable_venues(spark: SparkSession, root: str) -> DataFrame:
     v = catalog.searchable_venues(catalog.cleaned_reference(_t(spark, root), "venues"))
-    return v.drop("display_name", "publisher")
+    return v.drop("catalog", "wikipedia", "display_name", "publisher")
 
 
 def searchable_concepts(spark: SparkSession, root: str) -> DataFrame:
@@ -730,7 +763,8 @@ def searchable_concepts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def searchable_institutions(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.searchable_institutions(catalog.cleaned_reference(_t(spark, root), "institutions"))
+    i = catalog.searchable_institutions(catalog.cleaned_reference(_t(spark, root), "institutions"))
+    return i.drop("catalog", "wikipedia", "display_name")
 
 
 # --- lookups ---------------------------------------------------------------------
@@ -763,6 +797,18 @@ def lookup_name(spark: SparkSession, root: str, term: str = "OM VERLAG") -> Data
     return search.lookup_name(v, term).select("id", "display_name", "publisher", "matched")
 
 
+def lookup_by_identifier(spark: SparkSession, root: str, values: Sequence[str] | None = None) -> DataFrame:
+    """Institutions and venues by catalogue, Wikidata or Wikipedia
+    identifier; without ``values``, every searchable identifier."""
+    t = _t(spark, root)
+    views = {"institutions": catalog.searchable_institutions, "venues": catalog.searchable_venues}
+    found = [
+        search.lookup_identifiers(view(catalog.cleaned_reference(t, e)), values).select(F.lit(e).alias("entity"), "*")
+        for e, view in views.items()
+    ]
+    return _union(found)
+
+
 def works_citing(spark: SparkSession, root: str, work: str = "W3999000003") -> DataFrame:
     w = catalog.searchable_works(_loaded_works(_t(spark, root)))
     return search.works_citing(w, work)

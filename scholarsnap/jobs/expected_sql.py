@@ -992,3 +992,50 @@ STATEMENTS.update(
         "concept_work_counts": CONCEPT_WORK_COUNTS,
     }
 )
+
+AUTHOR_IMPACT = f"""
+WITH a AS ({LOADED_AUTHORS}),
+p AS (SELECT DISTINCT id AS work_id, coalesce(cited_by_count, 0) AS cited, unnest(author_ids) AS author_id
+      FROM ({SEARCHABLE_WORKS})),
+r AS (SELECT *, row_number() OVER (PARTITION BY author_id ORDER BY cited DESC) AS rank FROM p)
+SELECT a.id, count(r.work_id) AS n_works, CAST(coalesce(sum(r.cited), 0) AS BIGINT) AS citations,
+       CAST(count(*) FILTER (r.cited >= r.rank) AS INTEGER) AS h_index
+FROM a LEFT JOIN r ON r.author_id = a.id GROUP BY a.id
+"""
+
+INSTITUTION_COLLABORATIONS = f"""
+WITH p AS (SELECT DISTINCT id AS work_id, unnest(institution_ids) AS inst FROM ({SEARCHABLE_WORKS}))
+SELECT x.inst AS institution_a, y.inst AS institution_b, count(*) AS n_works
+FROM p x JOIN p y ON x.work_id = y.work_id AND x.inst < y.inst GROUP BY ALL
+"""
+
+# Rows of both author tables: late rows join the typed ones.
+AUTHOR_NAME_COLLISIONS = f"""
+WITH authors AS (SELECT * FROM authors UNION ALL BY NAME SELECT * FROM late_authors),
+k AS (SELECT id, display_name, {search_key_sql('display_name')} AS name_key FROM ({LOADED_AUTHORS})),
+n AS (SELECT *, count(*) OVER (PARTITION BY name_key) AS n_ids FROM k WHERE name_key <> '')
+SELECT * FROM n WHERE n_ids > 1
+"""
+
+LOOKUP_BY_IDENTIFIER = f"""
+WITH r AS (
+  SELECT 'institutions' AS entity, {nz(short('id'))} AS id, {nz('display_name')} AS display_name,
+    {short('ids.catalog')} AS catalog, {short('ids.wikidata')} AS wikidata, {short('ids.wikipedia')} AS wikipedia
+  FROM institutions i WHERE {not_merged('institutions', key('i.id'))}
+  UNION ALL
+  SELECT 'venues', {nz(short('id'))}, {nz('display_name')}, {short('ids.catalog')}, ids.wikidata, ids.wikipedia
+  FROM venues v WHERE {not_merged('venues', key('v.id'))}
+)
+SELECT entity, field, value, id, display_name
+FROM r UNPIVOT (value FOR field IN (catalog, wikidata, wikipedia))
+WHERE length(value) <= 128
+"""
+
+STATEMENTS.update(
+    {
+        "author_impact": AUTHOR_IMPACT,
+        "institution_collaborations": INSTITUTION_COLLABORATIONS,
+        "author_name_collisions": AUTHOR_NAME_COLLISIONS,
+        "lookup_by_identifier": LOOKUP_BY_IDENTIFIER,
+    }
+)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarsnap.operators.joins import DEFAULT_BROADCAST_ROWS
+
 # A key is hot when it holds more than this share of the large side's rows.
 DEFAULT_HOT_SHARE = 0.001
 
@@ -48,3 +50,14 @@ def split_hot_join(
     other_hot = F.broadcast(other.join(hot, key, "left_semi"))
     other_cold = other.join(hot, key, "left_anti")
     return big_hot.join(other_hot, key, how).unionByName(big_cold.join(other_cold, key, how))
+
+
+def lookup_join(
+    big: DataFrame, other: DataFrame, key: str, how: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """``big.join(other, key, how)`` where ``other`` is unique on ``key``:
+    ``other`` is broadcast if its measured row count allows, else the join
+    splits off hot keys."""
+    if other.count() <= max_broadcast_rows:
+        return big.join(F.broadcast(other), key, how)
+    return split_hot_join(big, other, key, how)

@@ -32,17 +32,20 @@ def loaded(
     raw: bool = True,
     listed_only: bool = True,
     dedup: bool = True,
+    late: DataFrame | None = None,
 ) -> DataFrame:
     """Cleaned records of ``entity`` as a full load would write them.
 
     ``raw`` adds the parsed lines of the newest drop; ``listed_only`` keeps
-    records of listed data archives only (the full-refresh rule).
+    records of listed data archives only (the full-refresh rule). ``late``
+    gives further rows of the entity's table.
     """
     s = spec(entity)
     files = data_archives(tables.snapshot_files, [entity]) if listed_only else None
+    typed = tables.table(entity)
     records = entity_records(
         s,
-        typed=tables.table(entity),
+        typed=typed if late is None else typed.unionByName(late, allowMissingColumns=True),
         raw_lines=tables.raw_lines if raw else None,
         files=files,
     )
@@ -133,6 +136,9 @@ def searchable_institutions(institutions: DataFrame) -> DataFrame:
         F.col("ids.mag").alias("mag"),
         F.col("ids.wikidata").alias("wikidata"),
         F.col("geo.city").alias("city"),
+        F.col("ids.catalog").alias("catalog"),
+        F.col("ids.wikipedia").alias("wikipedia"),
+        "display_name",
     )
 
 
@@ -147,6 +153,8 @@ def searchable_venues(venues: DataFrame) -> DataFrame:
         "cited_by_count",
         F.col("ids.mag").alias("mag"),
         F.col("ids.wikidata").alias("wikidata"),
+        F.col("ids.catalog").alias("catalog"),
+        F.col("ids.wikipedia").alias("wikipedia"),
         "display_name",
         "publisher",
     )

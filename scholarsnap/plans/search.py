@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarsnap.functions.keywords import search_key
+from scholarsnap.functions.keywords import cap_keyword, search_key
 from scholarsnap.functions.text import query_tokens, tokens
 
 
@@ -37,6 +37,21 @@ def lookup_exact(df: DataFrame, column: str, values: Sequence) -> DataFrame:
     return df.where(F.col(column).isin(vals))
 
 
+# Identifier fields that institutions and venues can be looked up by.
+IDENTIFIERS = ("catalog", "wikidata", "wikipedia")
+
+
+def lookup_identifiers(records: DataFrame, values: Sequence[str] | None = None) -> DataFrame:
+    """``(field, value, id, display_name)`` per record and identifier that
+    equals one of ``values`` exactly, or per searchable identifier if none are
+    given. Over-long identifiers never match; '' matches ''."""
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), cap_keyword(f).alias("value")) for f in IDENTIFIERS])
+    found = records.select(F.inline(fields), "id", "display_name").where(F.col("value").isNotNull())
+    if values is None:
+        return found
+    return found.where(F.col("value").isin([v for v in dict.fromkeys(values) if v is not None]))
+
+
 def lookup_name(venues: DataFrame, term: str) -> DataFrame:
     """Venues whose folded display name or publisher equals the folded term;
     over-long values have no key and never match; padding matters."""

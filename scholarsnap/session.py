@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a catalogue load wants on any cluster: adaptive execution with
 # partition coalescing and skew-join splitting, UTC wall-clock time.
@@ -48,3 +48,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one job run, inside the shared folder."""
     return f"{shared_dir(spark)}/scholarsnap/{label}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a fresh folder inside the shared one and read back:
+    computed once, and safe from the loss of an executor."""
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarsnap.functions.ids import short_key
@@ -48,28 +48,24 @@ def read_merged_csv(spark: SparkSession, root: str, entities: Iterable[str] = ME
     return out
 
 
+def merged_entity() -> Column:
+    """Entity of a merged-ID row: the directory after ``merged_ids/`` in its
+    file path, else its ``entity`` column."""
+    directory = F.regexp_extract("source_file", r"^merged_ids/([^/]+)/", 1)
+    return F.when(directory != "", directory).otherwise(F.col("entity"))
+
+
 def scan_merged_ids(merged_rows: DataFrame) -> DataFrame:
     """Merged-ID rows as ``(entity, id)``: the entity from the directory after
     ``merged_ids/`` in the file path, the id as written (no trimming)."""
-    ent = F.regexp_extract("source_file", r"^merged_ids/([^/]+)/", 1)
-    return merged_rows.select(
-        F.when(ent != "", ent).otherwise(F.col("entity")).alias("entity"), F.col("id")
-    )
+    return merged_rows.select(merged_entity().alias("entity"), F.col("id"))
 
 
 def merged_id_sets(merged_rows: DataFrame) -> DataFrame:
     """Distinct merged IDs per entity, in the form compared with record IDs
     (white space stripped, text after the last '/'), with the number of files
     that hold each. Concepts never appear."""
-    scanned = merged_rows.select(
-        F.regexp_extract("source_file", r"^merged_ids/([^/]+)/", 1).alias("_dir"),
-        "entity",
-        "source_file",
-        short_key(F.col("id")).alias("id"),
-    )
-    scanned = scanned.withColumn(
-        "entity", F.when(F.col("_dir") != "", F.col("_dir")).otherwise(F.col("entity"))
-    ).drop("_dir")
+    scanned = merged_rows.select(merged_entity().alias("entity"), "source_file", short_key(F.col("id")).alias("id"))
     return (
         scanned.where(F.col("entity").isin(list(MERGED_ENTITIES)))
         .where(F.col("id").isNotNull())

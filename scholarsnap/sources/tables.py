@@ -1,7 +1,7 @@
 """Access to a snapshot delivered as Parquet tables.
 
 A snapshot folder holds one Parquet table per name: the five entity
-tables (parsed records, each with its ``source_file``), ``raw_lines`` (the
+tables (parsed records, each with its ``source_file``), ``late_authors`` (further author records), ``raw_lines`` (the
 newest drop, unparsed), ``merged_ids``, ``snapshot_files`` (the file listing)
 and ``load_ledger`` (files finished by earlier loads).
 """
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "works",
     "authors",
+    "late_authors",
     "institutions",
     "venues",
     "concepts",

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "works", "authors", "institutions", "venues", "concepts", "merged_ids", "raw_lines",
-    "snapshot_files", "load_ledger",
+    "snapshot_files", "load_ledger", "late_authors",
 )
 
 
