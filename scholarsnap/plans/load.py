@@ -37,6 +37,7 @@ from scholarsnap.operators.dedup import one_row_per_id
 from scholarsnap.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast
 from scholarsnap.plans.entities import EntitySpec
 from scholarsnap.schemas import QUARANTINE_DDL, entity_schema
+from scholarsnap.session import written
 from scholarsnap.sinks.ledger import Ledger
 from scholarsnap.sinks.versioned import VersionedTable
 from scholarsnap.sources.files import data_archives
@@ -135,17 +136,15 @@ def classify(
     return out.drop("_is_merged") if "_is_merged" in out.columns else out
 
 
-def kept_records(
-    classified: DataFrame, spec: EntitySpec, *, dedup: bool = True, repeated: DataFrame | None = None
-) -> DataFrame:
+def kept_records(classified: DataFrame, spec: EntitySpec, *, dedup: bool = True) -> DataFrame:
     """Cleaned kept records, one row per short ID when ``dedup``. The split
     between unique and repeated IDs happens before cleaning, so each record
-    is cleaned once. ``repeated`` may give the repeated short IDs."""
+    is cleaned once."""
     kept = classified.where(F.col("_disposition") == "kept").withColumn("id", F.col("_key"))
     kept = kept.drop(*[c for c in HELPER_COLUMNS if c in kept.columns])
     if not dedup:
         return spec.cleaner(kept)
-    return one_row_per_id(kept, repeated=repeated, transform=spec.cleaner)
+    return one_row_per_id(kept, transform=spec.cleaner)
 
 
 def dispositions(classified: DataFrame) -> DataFrame:
@@ -251,28 +250,20 @@ def load_entity(
     records = entity_records(spec, typed=typed, raw_lines=raw_lines, files=pending, file_rows=n_files)
     classified = classify(records, merged_ids if spec.has_merged_ids else None, merged_rows=merged_rows)
 
-    # One narrow pass: what happened to each record. Quarantine, report and
-    # the repeated-ID set are all read from it; only the data write below
-    # reads whole records again.
-    outcome = dispositions(classified).checkpoint()
+    # The only read of the source: archives are unzipped and parsed once, and
+    # every later step takes the columns it needs from here.
+    classified = written(classified, f"classified-{spec.name}")
+    outcome = dispositions(classified)
     if strict and outcome.where(F.col("_disposition") == "rejected").limit(1).count():
         raise ValueError(f"{spec.name}: rejected records found; nothing was written")
-    repeated = (
-        outcome.where(F.col("_disposition") == "kept")
-        .groupBy(F.col("_key").alias("id"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select("id")
-        .checkpoint()
-    )
 
-    table.write(kept_records(classified, spec, repeated=repeated), merge=True)
+    table.write(kept_records(classified, spec), merge=True)
 
     # An interrupted load may have written its rejects already.
     rejected = rejects(outcome, spec.name, version)
     known = quarantine_table(spark, out_root).select([F.col(c).alias(f"_{c}") for c in rejected.columns])
     same = reduce(and_, [rejected[c].eqNullSafe(known[f"_{c}"]) for c in rejected.columns])
-    rejected = rejected.join(known, same, "left_anti").checkpoint()
+    rejected = written(rejected.join(known, same, "left_anti"), "rejects")
     rejected.write.mode("append").parquet(quarantine_path)
 
     file_report(outcome, pending).write.parquet(report_path)
