@@ -4,13 +4,13 @@ The index is a ``map<string, array<int>>``. Each (word, position) pair is
 placed by position; pairs at an equal position keep the order of their words
 in the index; gaps close up and words are joined by one space.
 
-Each pair becomes a struct whose first field packs ``position * 2^21 +
+Each pair becomes a struct whose first field packs ``position * 2^31 +
 entry index`` into one ``long``, so that ``sort_array`` orders pairs with a
 single primitive comparison per step (the packed values are unique, so the
 word is never compared). No lambda refers to anything but its own
 variables: when the optimizer substitutes an expensive expression for the
 index column (a JSON parse, say), it is still evaluated once per row, not
-once per word. An index has at most 2^21 distinct words per record.
+once per word. Both numbers are ints, so every pair fits.
 """
 
 from __future__ import annotations
@@ -19,31 +19,50 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Entry indexes occupy the low bits of a packed pair.
-_INDEX_BITS = 21
+_INDEX_BITS = 31
 _INDEX_SPAN = 1 << _INDEX_BITS
 
 
-def resolve_repeated_keys(index: Column, value_type: str = "array<int>") -> Column:
+def resolve_repeated_keys(index: Column) -> Column:
     """A map parsed from a JSON object that repeats a key keeps every entry;
     a JSON parser keeps the key at its first place with its last value. This
-    returns the map with that rule applied, folding over the entries. Only
-    maps that do repeat a key take the (quadratic) fold."""
+    returns the map with that rule applied: entries sorted by key and place
+    put the first and the last of each key next to another key's."""
     keys = F.map_keys(index)
     has_repeat = F.size(F.array_distinct(keys)) < F.size(keys)
-    init = F.struct(
-        F.array().cast("array<string>").alias("k"), F.array().cast(f"array<{value_type}>").alias("v")
+    entries = F.transform(
+        F.map_entries(index), lambda e, i: F.struct(e["key"].alias("key"), i.alias("at"), e["value"].alias("value"))
     )
+    # Values may be maps, which have no order, so only key and place compare.
+    entries = F.array_sort(entries, lambda a, b: _compare(a["key"], b["key"], _compare(a["at"], b["at"])))
+    n = F.size(entries)
+    none = F.array(F.lit(None).cast("string"))
+    sorted_keys = F.transform(entries, lambda e: e["key"])
+    before = F.concat(none, F.slice(sorted_keys, 1, n - 1))
+    after = F.concat(F.slice(sorted_keys, 2, n), none)
+    firsts = F.filter(F.arrays_zip(entries.alias("e"), before.alias("other")), _differs)
+    lasts = F.filter(F.arrays_zip(entries.alias("e"), after.alias("other")), _differs)
+    resolved = F.array_sort(
+        F.transform(
+            F.arrays_zip(firsts.alias("first"), lasts.alias("last")),
+            lambda p: F.struct(
+                p["first"]["e"]["at"].alias("at"),
+                p["first"]["e"]["key"].alias("key"),
+                p["last"]["e"]["value"].alias("value"),
+            ),
+        ),
+        lambda a, b: _compare(a["at"], b["at"]),
+    )
+    unique = F.map_from_arrays(F.transform(resolved, lambda e: e["key"]), F.transform(resolved, lambda e: e["value"]))
+    return F.when(has_repeat, unique).otherwise(index)
+
+
+def _compare(a: Column, b: Column, equal: Column | None = None) -> Column:
+    return F.when(a < b, -1).when(a > b, 1).otherwise(F.lit(0) if equal is None else equal)
 
-    def step(acc, e):
-        at = F.array_position(acc["k"], e["key"])
-        replaced = F.transform(acc["v"], lambda v, j: F.when(j + 1 == at, e["value"]).otherwise(v))
-        appended = F.concat(acc["v"], F.array(e["value"]))
-        return F.when(
-            at > 0, F.struct(acc["k"].alias("k"), replaced.alias("v"))
-        ).otherwise(F.struct(F.concat(acc["k"], F.array(e["key"])).alias("k"), appended.alias("v")))
 
-    folded = F.aggregate(F.map_entries(index), init, step)
-    return F.when(has_repeat, F.map_from_arrays(folded["k"], folded["v"])).otherwise(index)
+def _differs(pair: Column) -> Column:
+    return ~pair["e"]["key"].eqNullSafe(pair["other"])
 
 
 def rebuild_abstract(index: Column | str) -> Column:

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from scholarsnap.functions.keywords import cap_keyword, search_key
 from scholarsnap.functions.text import query_tokens, tokens
+from scholarsnap.session import written
+
+MAX_PAGE_SIZE = 10_000
 
 
 def _distinct(values: Sequence[str]) -> list[str]:
@@ -152,16 +155,34 @@ def _order() -> list[Column]:
 
 def page_by_number(works: DataFrame, page_size: int, page: int) -> DataFrame:
     """Page ``page`` (0-based) of works ordered by citation count (nulls
-    last), then ID. Uses a top-k sort: no full sort of the table."""
+    last), then ID. The first pages are a top-k; deeper ones number the rows
+    of a distributed sort."""
     _check_page_size(page_size)
     start = page * page_size
-    rows = works.select("id", "cited_by_count").orderBy(*_order()).offset(start).limit(page_size)
+    works = works.select("id", "cited_by_count")
+    if start + page_size > MAX_PAGE_SIZE:
+        return _numbered(works).where(F.col("rank").between(start + 1, start + page_size))
+    rows = works.orderBy(*_order()).offset(start).limit(page_size)
     w = Window.orderBy(*_order())
     return rows.withColumn("rank", (F.row_number().over(w) + F.lit(start)).cast("bigint")).select(
         "rank", "id", "cited_by_count"
     )
 
 
+def _numbered(works: DataFrame) -> DataFrame:
+    """Works with their 1-based rank. Sorted partitions follow each other, so
+    a rank is the rows of earlier partitions plus the place in its own."""
+    # The generated ID holds the partition above bit 33 and the place below.
+    at = F.monotonically_increasing_id()
+    rows = written(works.orderBy(*_order()).withColumn("_at", at), "ranked-works")
+    rows = rows.withColumn("_part", F.shiftright("_at", 33))
+    parts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
+    rows = rows.join(F.broadcast(parts.select("_part", earlier.alias("_earlier"))), "_part")
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.select((F.col("_earlier") + place + 1).alias("rank"), "id", "cited_by_count")
+
+
 def page_after(works: DataFrame, page_size: int, last_count: int | None, last_id: str) -> DataFrame:
     """The ``page_size`` works after the key ``(last_count, last_id)`` in the
     same order, for deep pages. ``rank`` adds the number of works ordered
@@ -184,5 +205,5 @@ def page_after(works: DataFrame, page_size: int, last_count: int | None, last_id
 
 
 def _check_page_size(k: int) -> None:
-    if not 1 <= k <= 10_000:
-        raise ValueError("page size must be within 1..10000")
+    if not 1 <= k <= MAX_PAGE_SIZE:
+        raise ValueError(f"page size must be within 1..{MAX_PAGE_SIZE}")

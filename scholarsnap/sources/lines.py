@@ -187,7 +187,7 @@ def parse_lines(
             if f.name in declared:
                 checks.append(src.isNotNull() & typed.isNull())
         elif f.dataType.typeName() == "map":
-            cols.append(resolve_repeated_keys(src, f.dataType.valueType.simpleString()).alias(f.name))
+            cols.append(resolve_repeated_keys(src).alias(f.name))
         else:
             cols.append(src.alias(f.name))
     bad_type = F.lit(False)

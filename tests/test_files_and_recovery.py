@@ -11,6 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from scholarsnap.plans.archives import load_archives
 from scholarsnap.plans.entities import spec
 from scholarsnap.plans.load import load_entity, pending_files, quarantine_table
 from scholarsnap.sinks.ledger import Ledger
@@ -190,3 +191,45 @@ def test_versioned_writes_leave_other_versions_alone(spark, scratch):
     assert sorted(tuple(r) for r in old.read().collect()) == before
     assert sorted(os.listdir(scratch)) == ["venues_2022_09_30", "venues_2022_10_31"]
     assert len(os.listdir(os.path.join(scratch, "venues_2022_10_31", "data"))) == 2
+
+
+def files_below(root):
+    return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names}
+
+
+def test_one_call_loads_a_tree_and_resumes(spark, tree, scratch):
+    target = os.path.join(scratch, "target")
+
+    def load():
+        works = load_archives(spark, tree, target, "v1", ["works", "venues"])["works"]
+        return {r["id"]: r["cited_by_count"] for r in works.collect()}
+
+    assert load() == {"W1": 5, "W3": 1, "W4": 1}
+    before = files_below(target)
+    assert load() == {"W1": 5, "W3": 1, "W4": 1}
+    assert files_below(target) == before  # nothing is pending, nothing is written
+
+    write_gz(f"{tree}/works/d4/part_000.gz", [work("W1", "2021-01-01", cited=7), work("W5", "2022-05-01"), "{"])
+    assert load() == {"W1": 7, "W3": 1, "W4": 1, "W5": 1}
+    marks = [r["path"] for r in Ledger(spark, f"{target}/ledger").read().collect()]
+    assert sorted(marks) == [f"works/d{n}/part_000.gz" for n in (1, 2, 3, 4)]
+    rejects = [(r["source_file"], r["line"], r["reason"]) for r in quarantine_table(spark, target).collect()]
+    assert sorted(rejects) == [
+        ("works/d1/part_000.gz", '{"id": ', "malformed"),
+        ("works/d2/part_000.gz", "", "empty"),
+        ("works/d4/part_000.gz", "{", "malformed"),
+    ]
+
+
+def test_a_load_reads_each_line_once(spark, tree, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    lines = read_jsonl_files(spark, tree, None)
+    load_entity(spark, spec("works"), listing=list_snapshot_tree(spark, tree), ledger=Ledger(spark, f"{scratch}/ledger"),
+                out_root=f"{scratch}/out", version="v1", raw_lines=lines.mapInPandas(count, lines.schema))
+    assert read.value == lines.count() == 7
