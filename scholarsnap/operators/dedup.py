@@ -69,17 +69,15 @@ def one_row_per_id(
     key: str = "id",
     order: Sequence[str] = DEFAULT_ORDER,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    repeated: DataFrame | None = None,
     transform: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One row per ``key``, as ``latest_per_id``, shuffling whole records only
-    for keys that repeat (see the module docstring). ``repeated`` may give
-    the repeated keys (one column named ``key``) when they are already
-    known. ``transform`` (a projection that keeps ``key`` and the ``order``
-    columns, such as a cleaner) is applied to each part after the split, so
-    that the split filters raw rows and every row is transformed once."""
+    for keys that repeat (see the module docstring). ``transform`` (a
+    projection that keeps ``key`` and the ``order`` columns, such as a cleaner)
+    is applied to each part after the split, so that the split filters raw rows
+    and every row is transformed once."""
     transform = transform or (lambda d: d)
-    dups = repeated_keys(df, key) if repeated is None else repeated
+    dups = repeated_keys(df, key)
     n = dups.count()
     if n == 0:
         return transform(df)
