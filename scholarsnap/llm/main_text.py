@@ -6,6 +6,10 @@ capacities from the source and to the sink. Blocks that follow each other, and
 blocks with the same parent element, are tied by edges that cost something to
 cut. The maximum flow separates content from boilerplate at the least total
 cost.
+
+Class and id names are weak evidence: "has-sidebar" may name a sidebar or what
+holds the whole page. They count against an element only as far as most of the
+page's text lies elsewhere.
 """
 
 from __future__ import annotations
@@ -50,43 +54,88 @@ BOILERPLATE_WORDS = {
 # Weights of the classifier; above zero speaks for content.
 INSIDE_CONTENT, INSIDE_BOILERPLATE = 4.0, -6.0
 BIAS, PER_WORD, MOST_WORDS, SENTENCE, HEADING, LINKED = -1.0, 0.08, 25, 0.7, 0.5, -3.0
+# What a character counts for when elements are compared by their text: in an
+# article or main element, or under names that speak for or against content.
+# A page's text counts for so much besides, so that a lone notice isn't most of it.
+WORTH_IN_CONTENT, WORTH_IN_BOILERPLATE, WORTH_BESIDES = 4.0, 0.25, 50.0
 # Costs of separating blocks that follow each other, and that share a parent.
 NEXT_BLOCK, SAME_PARENT = 0.3, 0.7
 
 
+@dataclass
+class Element:
+    around: int  # number of the element that holds it
+    says: str  # what it says about its content: "never", "unlikely", "likely", "article", "main" or nothing
+    worth: float  # of a character in it
+    text: float = 0.0  # worth of all its text outside links
+    inside: float = 0.0
+
+
 @dataclass
 class Block:
     text: str
     parent: int
-    inside: float
+    element: int
     heading: bool
     linked: int  # characters within links
+    inside: float = 0.0
 
 
-def _inside(tag: str, attributes: str, around: float) -> float:
-    """What an element says about its content; else what is around it says."""
-    if _HIDDEN.search(attributes):
-        return INSIDE_BOILERPLATE
+def _element(tag: str, attributes: str, number: int, around: Element) -> Element:
+    """An element within ``around``, which has the given number."""
+    if not around.worth or _HIDDEN.search(attributes):
+        return Element(number, "never", 0.0)
     clues = " ".join(m[1] for m in _CLUES.finditer(attributes))
     words = {part.lower() for part in _PARTS.findall(clues)} if clues else set()
     if tag in CONTENT_ELEMENTS and not words & {"comment", "comments", "reply"}:
-        return around if around < 0 else INSIDE_CONTENT
-    if tag in BOILERPLATE_ELEMENTS and not (tag == "header" and around > 0):
-        return INSIDE_BOILERPLATE
-    if tag in ("body", "html"):
-        return around
-    if words & BOILERPLATE_WORDS and not (words & CONTENT_WORDS and tag in CONTENT_ELEMENTS):
-        return INSIDE_BOILERPLATE
-    return max(around, INSIDE_CONTENT / 2) if words & CONTENT_WORDS and around >= 0 else around
+        return Element(number, tag, WORTH_IN_CONTENT)
+    if tag == "header" and around.worth > 1:
+        words.discard("header")  # an article's own header
+    elif tag in BOILERPLATE_ELEMENTS:
+        return Element(number, "never", 0.0)
+    if tag not in ("body", "html"):
+        if words & BOILERPLATE_WORDS:
+            return Element(number, "unlikely", WORTH_IN_BOILERPLATE)
+        if words & CONTENT_WORDS and around.worth >= 1:
+            return Element(number, "likely", WORTH_IN_CONTENT)
+    return Element(number, "", around.worth)
+
+
+def _weigh(elements: list[Element], blocks: list[Block]) -> None:
+    """Sets what the elements around a block say about it."""
+    for block in blocks:
+        held_by = elements[block.element]
+        held_by.text += held_by.worth * max(0, len(block.text) - block.linked)
+    for element in reversed(elements[1:]):
+        elements[element.around].text += element.text
+    whole = elements[0].text + WORTH_BESIDES
+    for element in elements[1:]:
+        around = elements[element.around].inside
+        if element.says == "never":
+            element.inside = INSIDE_BOILERPLATE
+        elif element.says == "unlikely":
+            elsewhere = max(0.0, 1 - 2 * element.text / whole)
+            element.inside = around + elsewhere * min(0.0, INSIDE_BOILERPLATE - around)
+        elif element.says == "main":
+            element.inside = INSIDE_CONTENT
+        elif element.says == "article":
+            element.inside = min(around, 0.0) + INSIDE_CONTENT
+        elif element.says == "likely" and around >= 0:
+            element.inside = max(around, INSIDE_CONTENT / 2)
+        else:
+            element.inside = around
+    for block in blocks:
+        block.inside = elements[block.element].inside
 
 
 def blocks_of(page: str) -> list[Block]:
     """Text blocks in page order, white space folded, references decoded."""
     blocks: list[Block] = []
     pieces: list[str] = []
-    stack: list[tuple[str, int, float]] = [("", 0, 0.0)]  # open elements: tag, number, what it says
+    elements = [Element(0, "", 1.0)]
+    stack: list[tuple[str, int]] = [("", 0)]  # open elements: tag and number
     open_tags: dict[str, int] = {}
-    linked, elements, at = 0, 0, 0
+    linked, at = 0, 0
 
     def close_block() -> None:
         nonlocal linked
@@ -94,8 +143,8 @@ def blocks_of(page: str) -> list[Block]:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text:
                 holder = next((e for e in reversed(stack) if e[0] not in INLINE and e[0] != "p"), stack[0])
-                heading = any(len(tag) == 2 and tag[0] == "h" and tag[1].isdigit() for tag, _, _ in stack[-3:])
-                blocks.append(Block(text, holder[1], stack[-1][2], heading, linked))
+                heading = any(len(tag) == 2 and tag[0] == "h" and tag[1].isdigit() for tag, _ in stack[-3:])
+                blocks.append(Block(text, holder[1], stack[-1][1], heading, linked))
             pieces.clear()
         linked = 0
 
@@ -133,10 +182,12 @@ def blocks_of(page: str) -> list[Block]:
                 close_element("p")
             if tag in ("li", "tr", "td", "th", "dt", "dd", "option") and stack[-1][0] == tag:
                 close_element(tag)
-            elements += 1
-            stack.append((tag, elements, _inside(tag, found[3], stack[-1][2])))
+            around = stack[-1][1]
+            stack.append((tag, len(elements)))
+            elements.append(_element(tag, found[3], around, elements[around]))
             open_tags[tag] = open_tags.get(tag, 0) + 1
     close_block()
+    _weigh(elements, blocks)
     return blocks
 
 
