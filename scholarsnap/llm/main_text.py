@@ -29,6 +29,7 @@ _MARKUP = re.compile(
 )
 _CLUES = re.compile(r"""\b(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+_SLASH_IN_VALUE = re.compile(r"""=\s*[^\s"']*/\Z""")
 _PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 # Elements whose content is never shown as text.
@@ -174,6 +175,8 @@ def blocks_of(page: str) -> list[Block]:
         if closing:
             if open_tags.get(tag):
                 close_element(tag)
+        elif tag == "svg" and found[3].endswith("/") and not _SLASH_IN_VALUE.search(found[3]):
+            continue  # closes itself, as no element of HTML proper does
         elif tag in UNSHOWN:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
