@@ -4,11 +4,15 @@ A linear classifier over hashed n-grams of lower-case characters. An n-gram's
 value is the root of its share in the text, so every text has length one. It is
 scaled by the n-gram's naive Bayes log-count ratio: how much commoner it is in
 toxic examples than in others.
+
+Every n-gram of the examples gets a weight, those of rare insults too; a penalty
+on large weights holds back what says little. The examples' n-grams stay with
+the tasks, which return sums by slot.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,10 +26,9 @@ from .storage import stored
 
 ORDERS = (3, 4, 5)
 SLOT_BITS = 18
-FEATURES = 1024
 SMOOTHING = 1e-3
 TOXIC_WEIGHT = 4  # of an example against a clean one, as toxic ones are rare
-PENALTY = 1e-3
+PENALTY = 1e-4
 
 
 def gram_slots(points: np.ndarray, n: int) -> np.ndarray:
@@ -48,15 +51,26 @@ def gram_values(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield distinct, np.sqrt(counts / max(1, len(own)))
 
 
-def _value_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums, texts = np.zeros((2, 1 << SLOT_BITS)), np.zeros(2)
+def _gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for label, (slots, values) in zip(batch.column(1).to_pylist(), gram_values(batch.column(0))):
-            sums[int(label > 0), slots] += values
-            texts[int(label > 0)] += 1
-    used = np.flatnonzero(sums.any(axis=0))
-    columns = [pa.array(np.append(used, -1)), *(pa.array(np.append(s[used], n)) for s, n in zip(sums, texts))]
-    yield pa.RecordBatch.from_arrays(columns, ["slot", "clean", "toxic"])
+        rows = [(s.astype(np.int32).tobytes(), v.astype(np.float32).tobytes()) for s, v in gram_values(batch.column(0))]
+        columns = [pa.array([row[i] for row in rows], pa.binary()) for i in (0, 1)]
+        yield pa.RecordBatch.from_arrays([*columns, pc.greater(batch.column(1), 0)], ["slots", "grams", "toxic"])
+
+
+def _summed(rows: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, np.ndarray, np.ndarray, bool], None]) -> np.ndarray:
+    """The sum of what ``add`` adds to an array for each row's slots, values
+    and label."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            for slots, values, toxic in zip(*batch.columns):
+                add(total, np.frombuffer(slots.as_buffer(), np.int32), np.frombuffer(values.as_buffer(), np.float32), toxic.as_py())
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+
+    found = rows.mapInArrow(sums, "total binary").toArrow()["total"]
+    return sum((np.frombuffer(total.as_buffer()).reshape(shape) for total in found), np.zeros(shape))
 
 
 @dataclass
@@ -85,55 +99,63 @@ def fit_toxicity(examples: DataFrame) -> ToxicityModel:
     """A model from ``examples`` (``text``, ``label`` 0 or 1), a bounded
     sample of labelled texts. Without examples of both labels, every text gets
     the share of toxic ones."""
-    examples = stored(examples.select(F.coalesce("text", F.lit("")).alias("text"), "label"), "toxicity-examples")
-    sums = examples.mapInArrow(_value_sums, "slot long, clean double, toxic double")
-    sums = sums.groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
-    slots = sums["slot"].to_numpy()
-    clean, toxic = np.zeros(1 << SLOT_BITS), np.zeros(1 << SLOT_BITS)
-    n_clean, n_toxic = (sums[name].to_numpy()[slots < 0].sum() for name in ("clean", "toxic"))
-    weights = np.zeros(1 << SLOT_BITS)
+    examples = examples.select(F.coalesce("text", F.lit("")).alias("text"), "label")
+    rows = stored(examples.mapInArrow(_gram_rows, "slots binary, grams binary, toxic boolean"), "toxicity-examples")
+
+    def count(total: np.ndarray, slots: np.ndarray, values: np.ndarray, toxic: bool) -> None:
+        total[int(toxic), slots] += values
+        total[2, slots] += values * values
+        total[int(toxic), -1] += 1
+
+    clean, toxic, squares = _summed(rows, (3, (1 << SLOT_BITS) + 1), count)
+    n_clean, n_toxic = clean[-1], toxic[-1]
     if not n_clean or not n_toxic:
         share = (n_toxic + 1) / (n_clean + n_toxic + 2)
-        return ToxicityModel(weights, float(np.log(share / (1 - share))))
-    known = slots >= 0
-    clean[slots[known]] = sums["clean"].to_numpy()[known] / n_clean
-    toxic[slots[known]] = sums["toxic"].to_numpy()[known] / n_toxic
-    ratios = np.log((SMOOTHING + toxic) / (SMOOTHING + clean))
-    kept = np.sort(np.argsort(-np.abs(ratios) * np.sqrt(clean + toxic), kind="stable")[:FEATURES])
-    place = np.full(1 << SLOT_BITS, -1)
-    place[kept] = np.arange(len(kept))
-
-    def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(place[s][place[s] >= 0], (v * ratios[s])[place[s] >= 0]) for s, v in gram_values(batch.column(0))]
-            columns = [
-                pa.array([r[0] for r in rows], pa.list_(pa.int32())),
-                pa.array([r[1] for r in rows], pa.list_(pa.float32())),
-                batch.column(1).cast(pa.float64()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["features", "x", "y"])
-
-    rows = examples.mapInArrow(scaled, "features array<int>, x array<float>, y double").toArrow().combine_chunks()
-    weights[kept], bias = _fit_linear(rows, len(kept))
-    return ToxicityModel(weights * ratios, bias)
-
-
-def _fit_linear(rows: pa.Table, width: int, steps: int = 200) -> tuple[np.ndarray, float]:
-    """Logistic regression by full-batch Adam over sparse rows."""
-    y = rows["y"].to_numpy()
-    features = pc.list_flatten(rows["features"]).to_numpy()
-    x = pc.list_flatten(rows["x"]).to_numpy().astype(float)
-    owner = np.repeat(np.arange(len(y)), pc.list_value_length(rows["features"]).to_numpy())
-    scale = 3 / np.sqrt((x * x).sum() / len(y) + 1e-12)
-    x *= scale
-    w = np.zeros(width + 1)
-    m, v = np.zeros_like(w), np.zeros_like(w)
-    for step in range(1, steps + 1):
-        error = 1 / (1 + np.exp(-np.bincount(owner, x * w[features], len(y)) - w[-1])) - y
-        error *= np.where(y > 0, TOXIC_WEIGHT, 1)
-        slope = np.append(np.bincount(features, x * error[owner], width), error.sum()) / len(y)
-        slope[:-1] += PENALTY * w[:-1]
-        m += 0.1 * (slope - m)
-        v += 0.01 * (slope * slope - v)
-        w -= 0.1 * (1 - step / (steps + 1)) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
-    return w[:-1] * scale, float(w[-1])
+        return ToxicityModel(np.zeros(1 << SLOT_BITS), float(np.log(share / (1 - share))))
+    ratios = np.log((SMOOTHING + toxic[:-1] / n_toxic) / (SMOOTHING + clean[:-1] / n_clean))
+    ratios *= 3 / np.sqrt(squares[:-1] @ ratios**2 / (n_clean + n_toxic) + 1e-12)
+
+    def cost(point: np.ndarray) -> tuple[float, np.ndarray]:
+        """Penalized logistic loss and its slope."""
+        weights, bias = point[:-1] * ratios, point[-1]
+
+        def add(total: np.ndarray, slots: np.ndarray, values: np.ndarray, toxic: bool) -> None:
+            logit, weight = weights[slots] @ values + bias, TOXIC_WEIGHT if toxic else 1
+            error = weight * (1 / (1 + np.exp(-np.clip(logit, -50, 50))) - toxic)
+            total[slots] += error * values
+            total[-2:] += error, weight * (np.logaddexp(0, logit) - toxic * logit)
+
+        sums = _summed(rows, (len(point) + 1,), add) / (n_clean + n_toxic)
+        slope = np.append(sums[:-2] * ratios + PENALTY * point[:-1], sums[-2])
+        return sums[-1] + PENALTY / 2 * (point[:-1] @ point[:-1]), slope
+
+    point = _minimum(cost, np.zeros(len(ratios) + 1))
+    return ToxicityModel(point[:-1] * ratios, float(point[-1]))
+
+
+def _minimum(cost: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int = 100) -> np.ndarray:
+    """Where a smooth convex function is least, by L-BFGS."""
+    value, slope = cost(point)
+    past: list[tuple[np.ndarray, np.ndarray]] = []  # last moves and changes of the slope
+    for _ in range(steps):
+        way, shares = -slope, []
+        for move, change in reversed(past):
+            shares.append(move @ way / (move @ change))
+            way = way - shares[-1] * change
+        if past:
+            way = way * (past[-1][0] @ past[-1][1] / (past[-1][1] @ past[-1][1]))
+        for (move, change), share in zip(past, reversed(shares)):
+            way = way + (share - change @ way / (move @ change)) * move
+        length = 1.0 if past else 1 / max(1.0, float(np.linalg.norm(slope)))
+        found, turned = cost(point + length * way)
+        while found > value + 1e-4 * length * (slope @ way) and length > 1e-6:
+            length /= 4
+            found, turned = cost(point + length * way)
+        if found >= value:
+            break
+        if (turned - slope) @ way > 0:
+            past = [*past[-9:], (length * way, turned - slope)]
+        gain, point, value, slope = value - found, point + length * way, found, turned
+        if gain < 1e-3 * value:
+            break
+    return point
