@@ -3,7 +3,8 @@
 Patterns give assignments to password-like names, access key IDs and long hex
 strings. Longer base64 and hex strings are decoded besides, and reported only
 if the bytes parse: a private key whose nested lengths fill it exactly, or a
-signed token whose header names its algorithm.
+signed token whose header names its algorithm. Keys may span lines, with line
+ends as they are or escaped, as in JSON and environment files.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -29,7 +32,20 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _LONG = 32  # characters of the shortest string that is looked into
 _TOKEN = re.compile(r"[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{60,}={0,2}")
-_ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]*)-----END \1-----")
+_ESCAPED = re.compile(r"\\+(?:u00([0-9a-fA-F]{2})|([nrt/]))")
+_ARMOUR = re.compile(
+    r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\+(?:u00[0-9a-fA-F]{2}|[nrt/]))*+)-----END \1-----"
+)
+# Long encoded lines and the one that ends them.
+_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{32,}+(?:\s|\\+[nrt])++)+[A-Za-z0-9+/_-]+={0,2}")
+_LINE = re.compile(r"(?:\\+[nrt])|([A-Za-z0-9+/_-]+={0,2})")
+# How a key's first bytes look in base64 and in hex.
+_KEY_STARTS = ("M", "b3BlbnNzaC", "30", "6f70656e", "6F70656E")
+
+
+def _unescaped(text: str) -> str:
+    """Escaped line ends as spaces, other escaped characters as they are."""
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)) if m[1] else "/" if m[2] == "/" else " ", text)
 
 
 def _decoded(text: str) -> bytes:
@@ -83,6 +99,57 @@ def _is_private_key(data: bytes) -> bool:
     return tags[1:2] == [0x04] and inner[0][1] == b"\x01" or len(tags) >= 6 and set(tags) == {0x02}
 
 
+def _key_length(text: str, at: int) -> int:
+    """Characters of the key that begins at ``at``, padding left out, by the
+    lengths that it states; 0 if none begins there."""
+    in_hex = text[at] in "36"
+
+    def number(start: int, stop: int) -> int:
+        if in_hex:
+            return int.from_bytes(_decoded(text[at + 2 * start : at + 2 * stop]), "big")
+        first = start // 3
+        part = text[at + 4 * first : at + 4 * -(-stop // 3)].replace("-", "+").replace("_", "/")
+        part = base64.b64decode(part + "A" * (-len(part) % 4))
+        return int.from_bytes(part[start - 3 * first : stop - 3 * first], "big")
+
+    if number(0, 15) == int.from_bytes(b"openssh-key-v1\0", "big"):
+        size = 15
+        for _ in range(3):  # cipher, key derivation and its options
+            size += 4 + number(size, size + 4)
+        keys, size = number(size, size + 4), size + 4
+        if not 1 <= keys <= 64:
+            return 0
+        for _ in range(keys + 1):  # public keys, then the private ones together
+            size += 4 + number(size, size + 4)
+    elif number(0, 1) == 0x30:
+        length = number(1, 2)
+        width = length & 0x7F if length & 0x80 else 0
+        if width > 4:
+            return 0
+        size = 2 + width + (number(2, 2 + width) if width else length)
+    else:
+        return 0
+    return 2 * size if in_hex else -(-4 * size // 3)
+
+
+def _keys_over_lines(text: str) -> Iterator[tuple[int, int]]:
+    """Start and stop of keys that begin and end with a line."""
+    for run in _LINES.finditer(text):
+        lines = [m.span(1) for m in _LINE.finditer(text, *run.span()) if m[1]]
+        parts = [text[i:j].rstrip("=") for i, j in lines]
+        joined, ends = "".join(parts), list(accumulate(map(len, parts)))
+        free = 0
+        for n, end in enumerate(ends):
+            begin = end - len(parts[n])
+            if n < free or not joined.startswith(_KEY_STARTS, begin):
+                continue
+            stop = begin + _key_length(joined, begin)
+            last = bisect_left(ends, stop)
+            if n < last < len(ends) and ends[last] == stop and _is_private_key(_decoded(joined[begin:stop])):
+                yield lines[n][0], lines[last][1]
+                free = last + 1
+
+
 def _is_signed_token(text: str) -> bool:
     try:
         header, claims = (json.loads(_decoded(part) or b"0") for part in text.split(".")[:2])
@@ -115,11 +182,14 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         spans += [("signed_token", at + m.start(), at + m.end()) for m in tokens]
         keys = [m for m in _ENCODED.finditer(string) if _is_private_key(_decoded(m[0]))]
         spans += [("private_key", at + m.start(), at + m.end()) for m in keys]
+    whole = list(_keys_over_lines(text))
     if "-----BEGIN " in text:
-        armoured = [m for m in _ARMOUR.finditer(text) if _is_private_key(_decoded(m[2]))]
-        inside = [(m.start(), m.end()) for m in armoured]
-        spans = [s for s in spans if s[0] != "private_key" or not any(i <= s[1] < j for i, j in inside)]
-        spans += [("private_key", i, j) for i, j in inside]
+        armoured = [m for m in _ARMOUR.finditer(text) if _is_private_key(_decoded(_unescaped(m[2])))]
+        inside = [m.span() for m in armoured]
+        whole = [k for k in whole if not any(i <= k[0] < j for i, j in inside)] + inside
+    if whole:
+        spans = [s for s in spans if s[0] != "private_key" or not any(i <= s[1] < j for i, j in whole)]
+        spans += [("private_key", i, j) for i, j in whole]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
