@@ -5,7 +5,9 @@ times its own. Every document gets the whole copies that all of its source can
 have. What is missing is drawn by Pareto order sampling: documents are ranked
 by the odds of a random number over the odds of their inclusion, and the first
 ones are taken until the next would exceed the missing words; then the
-largest documents that fit fill the gap.
+largest documents that fit fill the gap. Rows alike in key, source and size,
+such as repeated ones and those without a key, share a rank; where not all of
+them fit, as many as do are taken.
 
 The ranks of a source are summed in buckets first. Only the bucket in which the
 sample ends is looked at row by row, so no task gets a whole source.
@@ -64,7 +66,7 @@ def _planned(df: DataFrame, plan: pa.Table) -> DataFrame:
 
 def _lines(rows: list[dict]) -> pa.Table:
     numbers = ("source_size", "target", "_whole", "_missing", "_chance", "_bucket", "_cut", "_gap")
-    return pa.Table.from_pylist(rows, pa.schema([("_source", pa.string()), *((name, pa.float64()) for name in numbers), ("_fillers", pa.list_(pa.float64()))]))
+    return pa.Table.from_pylist(rows, pa.schema([("_source", pa.string()), *((name, pa.float64()) for name in numbers), ("_fillers", pa.list_(pa.float64())), ("_parts", pa.map_(pa.float64(), pa.int64()))]))
 
 
 def mixing_plan(sized: DataFrame, key: str, weights: tuple[float, ...] = WEIGHTS, max_copies: int = 3) -> pa.Table:
@@ -81,7 +83,7 @@ def mixing_plan(sized: DataFrame, key: str, weights: tuple[float, ...] = WEIGHTS
         missing = max(0.0, wanted[name] - whole * size)
         chance = min(max(missing / max(size, 1), 1e-12), 1 - 1e-12)
         plan[name] = {"_source": name, "source_size": size, "target": wanted[name], "_whole": whole}
-        plan[name] |= {"_missing": missing, "_chance": chance, "_cut": -1.0, "_bucket": -1.0, "_gap": missing, "_fillers": []}
+        plan[name] |= {"_missing": missing, "_chance": chance, "_cut": -1.0, "_bucket": -1.0, "_gap": missing, "_fillers": [], "_parts": {}}
 
     def ranked() -> DataFrame:
         rows = _planned(sized.where("size > 0"), _lines(list(plan.values()))).where("_missing >= 1")
@@ -93,31 +95,50 @@ def mixing_plan(sized: DataFrame, key: str, weights: tuple[float, ...] = WEIGHTS
     for row in upto.where("_upto > _missing AND _upto - _words <= _missing").collect():
         plan[row["source"]] |= {"_bucket": row["_of"], "_cut": row["_of"] / BUCKETS, "_gap": row["_missing"] - row["_upto"] + row["_words"]}
 
-    last = ranked().where("_of = _bucket").groupBy("source", "_gap", "_rank").agg(F.sum("size").alias("_words"))
-    upto = last.withColumn("_upto", F.sum("_words").over(in_order.orderBy("_rank"))).where("_upto <= _gap")
-    for row in upto.groupBy("source", "_gap").agg(F.max("_rank").alias("_cut"), F.max("_upto").alias("_upto")).collect():
-        plan[row["source"]] |= {"_cut": row["_cut"], "_gap": row["_gap"] - row["_upto"]}
-
-    found = True
-    while found:
+    def take(source: str | None, rank: float, size: int, rows: int) -> None:
+        """Takes as many of the rows of one rank as fit."""
+        line = plan[source]
+        fitting = min(rows, int(line["_gap"] // size))
+        if fitting == rows:
+            line["_fillers"].append(rank)
+        elif fitting:
+            line["_parts"][rank] = fitting
+        line["_gap"] -= fitting * size
+
+    last = ranked().where("_of = _bucket").groupBy("source", "_gap", "_rank", "size").agg(F.count("*").alias("_rows"))
+    upto = last.withColumn("_upto", F.sum(F.col("size") * F.col("_rows")).over(in_order.orderBy("_rank", "size")))
+    for row in upto.where("_upto > _gap AND _upto - size * _rows <= _gap").collect():
+        plan[row["source"]] |= {"_cut": row["_rank"], "_gap": row["_gap"] - row["_upto"] + row["size"] * row["_rows"]}
+        take(row["source"], row["_rank"], row["size"], row["_rows"])
+
+    while True:
         fitting = ranked().where((F.col("_gap") > F.col("target") * TOLERANCE) & (F.col("size") <= F.col("_gap")))
-        fitting = fitting.where((F.col("_rank") > F.col("_cut")) & ~F.array_contains("_fillers", F.col("_rank")))
-        found = fitting.groupBy("source").agg(F.max(F.struct("size", "_rank")).alias("best")).collect()
-        for source, best in found:
-            plan[source]["_fillers"].append(best["_rank"])
-            plan[source]["_gap"] -= best["size"]
+        fitting = fitting.where((F.col("_rank") >= F.col("_cut")) & ~F.array_contains("_fillers", F.col("_rank")))
+        best = fitting.groupBy("source").agg(F.max(F.struct("size", "_rank")).alias("best")).collect()
+        if not best:
+            break
+        ranks = F.broadcast(sized.sparkSession.createDataFrame([row["best"]["_rank"] for row in best], "double").toDF("_best"))
+        alike = fitting.join(ranks, F.col("_rank") == F.col("_best")).groupBy("source", "_rank", "size").count()
+        for row in alike.collect():
+            take(*row)
     return _lines(list(plan.values()))
 
 
-def with_copies(sized: DataFrame, plan: pa.Table, key: str) -> DataFrame:
+def with_copies(sized: DataFrame, plan: pa.Table, key: str, order: Column | None = None) -> DataFrame:
     """``sized`` with ``source_size``, ``target`` and ``copies``, how often
-    the mix takes the document. Rows alike in key, source and size are taken
-    alike."""
+    the mix takes the document. Where only some of the rows alike in key,
+    source and size fit, the first by ``order`` are taken."""
     rows = _planned(sized, plan).withColumn("_rank", _rank(key))
-    drawn = (F.col("_missing") >= 1) & ((F.col("_rank") <= F.col("_cut")) | F.array_contains("_fillers", F.col("_rank")))
-    rows = rows.withColumn("copies", F.col("_whole").cast("int") + drawn.cast("int"))
+    drawn = (F.col("_missing") >= 1) & ((F.col("_rank") < F.col("_cut")) | F.array_contains("_fillers", F.col("_rank")))
+    rows = rows.withColumn("_drawn", drawn)
+    if any(plan["_parts"].to_pylist()):
+        part = F.try_element_at("_parts", F.col("_rank"))
+        alike = Window.partitionBy("source", "_rank").orderBy(F.lit(0) if order is None else order)
+        some = rows.where(part.isNotNull()).withColumn("_drawn", F.row_number().over(alike) <= part)
+        rows = rows.where(part.isNull()).unionByName(some)
+    rows = rows.withColumn("copies", F.col("_whole").cast("int") + F.col("_drawn").cast("int"))
     rows = rows.withColumn("source_size", F.col("source_size").cast("long"))
-    return rows.drop("_whole", "_missing", "_chance", "_bucket", "_cut", "_gap", "_fillers", "_rank")
+    return rows.drop("_whole", "_missing", "_chance", "_bucket", "_cut", "_gap", "_fillers", "_parts", "_rank", "_drawn")
 
 
 def mix(df: DataFrame, sized: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
@@ -125,5 +146,5 @@ def mix(df: DataFrame, sized: DataFrame, key: str = "doc_id", source: str = "sou
     each. ``sized`` holds ``key``, ``source`` and ``size`` of all of them."""
     plan = mixing_plan(sized, key)
     rows = df.select(F.struct("*").alias("_row"), key, F.col(source).alias("source"), count_words(F.col(text)).alias("size"))
-    taken = with_copies(rows, plan, key).where("copies > 0")
+    taken = with_copies(rows, plan, key, F.xxhash64(F.col("_row")[text])).where("copies > 0")
     return taken.select(*[F.col("_row")[name].alias(name) for name in df.columns if name != "copies"], "copies")
