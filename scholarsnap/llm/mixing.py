@@ -2,8 +2,8 @@
 
 A source's target is its weight's share of all words, at most ``max_copies``
 times its own. Every document gets the whole copies that all of its source can
-have. What is missing is drawn by Pareto order sampling: documents are ranked
-by the odds of a random number over the odds of their inclusion, and the first
+have. What is missing is drawn in a random order in which all documents of a
+source are equal, so that long texts are no likelier than short ones: the first
 ones are taken until the next would exceed the missing words; then the
 largest documents that fit fill the gap. Rows alike in key, source and size,
 such as repeated ones and those without a key, share a rank; where not all of
@@ -51,11 +51,9 @@ def targets(sizes: dict[str | None, int], weights: tuple[float, ...] = WEIGHTS,
 
 
 def _rank(key: str) -> Column:
-    """Random odds over inclusion odds, as a number from 0 to 1 in the same
-    order. Depends on the key, the source and the size only."""
-    random = (F.shiftrightunsigned(F.xxhash64(key, "source", "size", F.lit(SEED)), 11) + 0.5) * 2.0**-53
-    odds = random / (1 - random) / (F.col("_chance") / (1 - F.col("_chance")))
-    return odds / (1 + odds)
+    """A random number from 0 to 1 that depends on the key, the source and the
+    size only."""
+    return (F.shiftrightunsigned(F.xxhash64(key, "source", "size", F.lit(SEED)), 11) + 0.5) * 2.0**-53
 
 
 def _planned(df: DataFrame, plan: pa.Table) -> DataFrame:
@@ -65,7 +63,7 @@ def _planned(df: DataFrame, plan: pa.Table) -> DataFrame:
 
 
 def _lines(rows: list[dict]) -> pa.Table:
-    numbers = ("source_size", "target", "_whole", "_missing", "_chance", "_bucket", "_cut", "_gap")
+    numbers = ("source_size", "target", "_whole", "_missing", "_bucket", "_cut", "_gap")
     return pa.Table.from_pylist(rows, pa.schema([("_source", pa.string()), *((name, pa.float64()) for name in numbers), ("_fillers", pa.list_(pa.float64())), ("_parts", pa.map_(pa.float64(), pa.int64()))]))
 
 
@@ -81,9 +79,8 @@ def mixing_plan(sized: DataFrame, key: str, weights: tuple[float, ...] = WEIGHTS
     for name, size in sums.items():
         whole = int(wanted[name] // size) if size else 0
         missing = max(0.0, wanted[name] - whole * size)
-        chance = min(max(missing / max(size, 1), 1e-12), 1 - 1e-12)
         plan[name] = {"_source": name, "source_size": size, "target": wanted[name], "_whole": whole}
-        plan[name] |= {"_missing": missing, "_chance": chance, "_cut": -1.0, "_bucket": -1.0, "_gap": missing, "_fillers": [], "_parts": {}}
+        plan[name] |= {"_missing": missing, "_cut": -1.0, "_bucket": -1.0, "_gap": missing, "_fillers": [], "_parts": {}}
 
     def ranked() -> DataFrame:
         rows = _planned(sized.where("size > 0"), _lines(list(plan.values()))).where("_missing >= 1")
@@ -138,7 +135,7 @@ def with_copies(sized: DataFrame, plan: pa.Table, key: str, order: Column | None
         rows = rows.where(part.isNull()).unionByName(some)
     rows = rows.withColumn("copies", F.col("_whole").cast("int") + F.col("_drawn").cast("int"))
     rows = rows.withColumn("source_size", F.col("source_size").cast("long"))
-    return rows.drop("_whole", "_missing", "_chance", "_bucket", "_cut", "_gap", "_fillers", "_parts", "_rank", "_drawn")
+    return rows.drop("_whole", "_missing", "_bucket", "_cut", "_gap", "_fillers", "_parts", "_rank", "_drawn")
 
 
 def mix(df: DataFrame, sized: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
