@@ -39,8 +39,9 @@ def with_mark(df: DataFrame, hashed: Column, bitmap: DataFrame, name: str = "__m
 
 
 def row_hashes(*columns: str) -> list[Column]:
-    """Two hashes that tell a row by the values of ``columns``."""
-    return [F.xxhash64(*columns).alias("__row"), F.xxhash64(*columns, F.lit("again")).alias("__also")]
+    """Two hashes that tell a row by the values of ``columns``. A hash goes on
+    from that of the columns before, so the second one starts differently."""
+    return [F.xxhash64(*columns).alias("__row"), F.xxhash64(F.lit("again"), *columns).alias("__also")]
 
 
 def without_rows(df: DataFrame, columns: list[str], dropped: DataFrame, repeated: DataFrame) -> DataFrame:
