@@ -1,8 +1,8 @@
 """Ready-to-run jobs of ``(spark, folder)`` over the text tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``pages``
-(page_id, url, html), ``benchmark`` (item_id, text) and ``labels`` (doc_id,
-quality, toxic) as Parquet tables. Every job covers its whole table.
+(page_id, url, html), ``benchmark`` (item_id, text), ``labels`` (doc_id,
+quality, toxic) and ``embeddings`` (vec_id, embedding, label) as Parquet tables. Every job covers its whole table.
 """
 
 from __future__ import annotations
@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir
 from .archive import header_field, page_of, read_archive, write_archive
+from .clustering import cluster_vectors
 from .decontaminate import find_passages
 from .exact_dedup import find_copies
 from .language import fit_language, language_sample
 from .main_text import extract_main_text
 from .mixing import count_words, mixing_plan, with_copies
+from .negatives import mine_hard_negatives
+from .packing import pack_documents
 from .quality import fit_quality
 from .secrets import secrets
 from .simhash import find_near_copies
@@ -140,3 +143,29 @@ def identify_languages(spark: SparkSession, folder: str, vocabulary: str | None
     model = fit_language(language_sample(documents.where(~held_out), LANGUAGE_DOCUMENTS), vocabulary)
     found = documents.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, after ten rounds with
+    eight centroids."""
+    rows, clusters = cluster_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    facts = [(i, c.inertia, c.sha256()) for i, c in enumerate(clusters)]
+    facts = spark.createDataFrame(facts, "cluster int, cluster_inertia long, centroid_sha256 string")
+    inertia = F.lit(sum(c.inertia for c in clusters)).cast("long").alias("inertia")
+    columns = ["vec_id", "cluster", "distance", "cluster_inertia", inertia, "centroid_sha256"]
+    return rows.join(F.broadcast(facts), "cluster").select(*columns)
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding. Every seventh one gets the
+    next of ten labels first, so that labels and likeness disagree in part."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(_table(spark, folder, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def pack_sequences(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document's tokens in sequences of 2048, piece by piece."""
+    pieces = pack_documents(_table(spark, folder, "documents"), vocabulary=vocabulary)
+    return pieces.withColumn("ids_crc32", F.crc32("tokens")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
