@@ -29,6 +29,8 @@ SLOT_BITS = 18
 SMOOTHING = 1e-3
 TOXIC_WEIGHT = 4  # of an example against a clean one, as toxic ones are rare
 PENALTY = 1e-4
+TASKS = 8  # that hold the examples
+TEXTS_AT_ONCE = 64
 
 
 def gram_slots(points: np.ndarray, n: int) -> np.ndarray:
@@ -53,14 +55,17 @@ def gram_values(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(s.astype(np.int32).tobytes(), v.astype(np.float32).tobytes()) for s, v in gram_values(batch.column(0))]
-        columns = [pa.array([row[i] for row in rows], pa.binary()) for i in (0, 1)]
-        yield pa.RecordBatch.from_arrays([*columns, pc.greater(batch.column(1), 0)], ["slots", "grams", "toxic"])
+        for first in range(0, len(batch), TEXTS_AT_ONCE):
+            texts, labels = batch.slice(first, TEXTS_AT_ONCE).columns
+            rows = [(s.astype(np.int32).tobytes(), v.astype(np.float32).tobytes()) for s, v in gram_values(texts)]
+            columns = [pa.array([row[i] for row in rows], pa.binary()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*columns, pc.greater(labels, 0)], ["slots", "grams", "toxic"])
 
 
 def _summed(rows: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, np.ndarray, np.ndarray, bool], None]) -> np.ndarray:
     """The sum of what ``add`` adds to an array for each row's slots, values
-    and label."""
+    and label. The driver gets one array from each of ``TASKS`` tasks at most,
+    however many files hold the rows."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
@@ -69,7 +74,7 @@ def _summed(rows: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray,
                 add(total, np.frombuffer(slots.as_buffer(), np.int32), np.frombuffer(values.as_buffer(), np.float32), toxic.as_py())
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
 
-    found = rows.mapInArrow(sums, "total binary").toArrow()["total"]
+    found = rows.coalesce(TASKS).mapInArrow(sums, "total binary").toArrow()["total"]
     return sum((np.frombuffer(total.as_buffer()).reshape(shape) for total in found), np.zeros(shape))
 
 
