@@ -257,7 +257,7 @@ def load_entity(
     if strict and outcome.where(F.col("_disposition") == "rejected").limit(1).count():
         raise ValueError(f"{spec.name}: rejected records found; nothing was written")
 
-    table.write(kept_records(classified, spec), merge=True)
+    table.write(kept_records(classified, spec), merge=True, unique=True, about_rows=classified.count())
 
     # An interrupted load may have written its rejects already.
     rejected = rejects(outcome, spec.name, version)

@@ -1,24 +1,53 @@
-"""Versioned entity tables on plain Parquet.
-
-An entity is written to ``<root>/<entity>_<version>``. Each write creates
-a new generation directory ``data/generation=<g>`` and then appends one row
-to the table's commit log ``commits``; readers take the newest committed
-generation. A path that is being read is therefore never overwritten, a
-write that dies before its commit leaves the previous generation in place,
-and other versions of the entity are never touched.
+"""Versioned entity tables on plain Parquet, merged bucket by bucket.
+
+An entity lives in ``<root>/<entity>_<version>``. Its rows are dealt to buckets
+by a hash of their ID; a bucket is a folder of files. Each write puts new
+folders below ``data/<generation>`` and then appends one row per live bucket to
+the commit log ``commits``; readers take the folders of the newest committed
+generation. Files are never changed, so a table can be read while it is written,
+a write that dies before its commit leaves the table as it was, and other
+versions are never touched.
+
+A merge writes only the buckets that hold an ID of the batch; all others keep
+their files. Existing rows stay where they are: a bucket's rows are compared
+with the batch's IDs for it, which are broadcast, for as many buckets at a time
+as fit a broadcast. Writes to one version must follow each other.
+
+Every row is stored with a fingerprint of its content, so versions are compared
+without reading records. Bloom filters on the lookup columns let an equality
+filter skip row groups without the value.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from scholarsnap.operators.dedup import upsert_by_id
+from scholarsnap.functions.fingerprint import content_hash
+from scholarsnap.operators.dedup import one_row_per_id
+from scholarsnap.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast
+from scholarsnap.session import written
 
-COMMIT_DDL = "generation string, rows bigint, committed_at timestamp_ntz"
+COMMIT_DDL = (
+    "generation string, committed_at timestamp_ntz, schema string, buckets int, bucket int, path string, rows bigint"
+)
+# Rows that a bucket is meant to hold, and the most buckets of a table.
+BUCKET_ROWS = 100_000
+MAX_BUCKETS = 4096
+# A table whose buckets hold this many times more is dealt anew.
+MAX_GROWTH = 8
+# Where a record came from says nothing about its content.
+PROVENANCE = ("updated_date", "source_file")
+LOOKUP_COLUMNS = ("id", "doi")
+FINGERPRINT = "_fingerprint"
+BUCKET = "_bucket"
 
 
 def path_missing(exc: Exception) -> bool:
@@ -32,6 +61,25 @@ def new_generation() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def bucket_of(key: Column | str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+@dataclass
+class Snapshot:
+    """What a generation consists of: its columns and, for each bucket that
+    holds rows, the folder below the root and the number of rows."""
+
+    generation: str
+    schema: StructType
+    buckets: int
+    folders: dict[int, tuple[str, int]]
+
+    @property
+    def rows(self) -> int:
+        return sum(rows for _, rows in self.folders.values())
+
+
 class VersionedTable:
     """One entity at one version."""
 
@@ -53,9 +101,6 @@ class VersionedTable:
     def commits_path(self) -> str:
         return f"{self.path}/commits"
 
-    def data_path(self, generation: str) -> str:
-        return f"{self.path}/data/generation={generation}"
-
     def commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_DDL).parquet(self.commits_path)
@@ -74,32 +119,152 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current_generation() is not None
 
-    def read(self) -> DataFrame | None:
-        """The newest committed generation, or None if nothing was written."""
-        gen = self.current_generation()
-        if gen is None:
+    def snapshot(self) -> Snapshot | None:
+        """The newest committed generation, at most ``MAX_BUCKETS`` log rows."""
+        generation = self.current_generation()
+        if generation is None:
             return None
-        return self.spark.read.parquet(self.data_path(gen))
-
-    def write(self, df: DataFrame, *, merge: bool = True, key: str = "id") -> str:
-        """Write ``df`` as a new generation and commit it.
-
-        With ``merge`` the rows of the current generation are merged in by
-        ``key`` first: ``df`` is reduced to one row per key and each of its
-        records replaces the old record of its key whole. Without, the new
-        generation holds ``df`` alone. Rows are sorted by ``key`` within
-        files, so lookups by ID skip row groups.
-        """
-        existing = self.read() if merge else None
-        rows = upsert_by_id(existing, df, key) if existing is not None else df
-        gen = new_generation()
-        target = self.data_path(gen)
-        rows.sortWithinPartitions(key).write.mode("errorifexists").parquet(target)
-        written = self.spark.read.parquet(target).count()
-        self.spark.createDataFrame(
-            [(gen, written, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], COMMIT_DDL
-        ).coalesce(1).write.mode("append").parquet(self.commits_path)
-        return gen
+        entries = self.commits().where(F.col("generation") == generation).collect()
+        folders = {e["bucket"]: (e["path"], e["rows"]) for e in entries if e["path"] is not None}
+        return Snapshot(generation, StructType.fromJson(json.loads(entries[0]["schema"])), entries[0]["buckets"], folders)
+
+    def _stored(self, snapshot: Snapshot, buckets: Iterable[int]) -> DataFrame:
+        """Rows of some buckets with their fingerprints."""
+        paths = [f"{self.root}/{snapshot.folders[b][0]}" for b in sorted(buckets) if b in snapshot.folders]
+        schema = StructType([*snapshot.schema, *StructType.fromDDL(f"{FINGERPRINT} struct<h1:bigint,h2:bigint>")])
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read(self) -> DataFrame | None:
+        """The newest committed rows, or None if nothing was written."""
+        snapshot = self.snapshot()
+        return None if snapshot is None else self._stored(snapshot, snapshot.folders).drop(FINGERPRINT)
+
+    def lookup(self, ids: Sequence[str], key: str = "id") -> DataFrame:
+        """Rows with one of ``ids``, read from the buckets that may hold them."""
+        snapshot = self.snapshot()
+        if snapshot is None:
+            raise ValueError(f"nothing was written to {self.path}")
+        wanted = self.spark.createDataFrame([(i,) for i in ids], "id string").select(bucket_of("id", snapshot.buckets))
+        rows = self._stored(snapshot, {row[0] for row in wanted.collect()})
+        return rows.where(F.col(key).isin(list(ids))).drop(FINGERPRINT)
+
+    def start_from(self, other: VersionedTable) -> None:
+        """Let this version begin with the rows of another one of the same
+        root. No file is copied: both name the same ones until a merge."""
+        snapshot = other.snapshot()
+        if snapshot is None or other.root != self.root or self.exists():
+            raise ValueError(f"{self.path} can't start from {other.path}")
+        self._commit(new_generation(), snapshot.schema, snapshot.buckets, snapshot.folders)
+
+    def write(
+        self, df: DataFrame, *, merge: bool = True, key: str = "id", unique: bool = False, about_rows: int | None = None
+    ) -> str:
+        """Write ``df`` and commit it as a new generation, whose name is
+        returned.
+
+        With ``merge``, ``df`` is reduced to one row per ``key`` and each of its
+        records replaces the present record of its key whole; without, the table
+        holds ``df`` alone. Say so if ``df`` is ``unique`` by key already.
+        ``about_rows`` is its size if it is known; it only decides the number of
+        buckets."""
+        present = self.snapshot() if merge else None
+        rows = one_row_per_id(df, key) if merge and not unique else df
+        rows = rows.withColumn(FINGERPRINT, content_hash(rows, PROVENANCE))
+        generation = new_generation()
+        if present is None:
+            count = df.count() if about_rows is None else about_rows
+            return self._deal(generation, rows, key, count, df.schema)
+
+        schema = StructType([*present.schema, *(f for f in df.schema if f.name not in present.schema.names)])
+        batch = written(rows.withColumn(BUCKET, bucket_of(key, present.buckets)), f"batch-{self.name}")
+        sizes = {row[BUCKET]: row["count"] for row in batch.groupBy(BUCKET).count().collect()}
+        total = present.rows + sum(sizes.values())
+        if present.buckets < MAX_BUCKETS and total > MAX_GROWTH * BUCKET_ROWS * present.buckets:
+            kept = self._kept(present, present.folders, batch, total - present.rows, key)
+            merged = kept.unionByName(batch.drop(BUCKET), allowMissingColumns=True)
+            return self._deal(generation, merged, key, total, schema)
+        for buckets in _together(sizes, DEFAULT_BROADCAST_ROWS):
+            some = batch.where(F.col(BUCKET).isin(buckets))
+            kept = self._kept(present, buckets, some, sum(sizes[b] for b in buckets), key)
+            kept = kept.withColumn(BUCKET, bucket_of(key, present.buckets))
+            self._put(generation, kept.unionByName(_dealt(some), allowMissingColumns=True), key)
+        folders = {b: folder for b, folder in present.folders.items() if b not in sizes} | self._folders(generation)
+        self._commit(generation, schema, present.buckets, folders)
+        return generation
+
+    def _kept(self, present: Snapshot, buckets: Iterable[int], batch: DataFrame, rows: int, key: str) -> DataFrame:
+        """Stored rows of ``buckets`` that ``batch`` doesn't replace."""
+        return self._stored(present, buckets).join(checked_broadcast(batch.select(key), rows=rows), key, "left_anti")
+
+    def _deal(self, generation: str, rows: DataFrame, key: str, count: int, schema: StructType) -> str:
+        """Write all rows to new buckets."""
+        buckets = min(MAX_BUCKETS, max(1, count // BUCKET_ROWS))
+        rows = rows.withColumn(BUCKET, bucket_of(key, buckets))
+        self._put(generation, _dealt(rows) if buckets > 1 else rows, key)
+        self._commit(generation, schema, buckets, self._folders(generation))
+        return generation
+
+    def _put(self, generation: str, rows: DataFrame, key: str) -> None:
+        writer = rows.sortWithinPartitions(BUCKET, key).write.mode("append").partitionBy(BUCKET)
+        writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
+        for column in LOOKUP_COLUMNS:
+            if column in rows.columns:
+                writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+        writer.parquet(f"{self.path}/data/{generation}")
+
+    def _folders(self, generation: str) -> dict[int, tuple[str, int]]:
+        """Buckets that ``generation`` wrote."""
+        found = self.spark.read.schema(f"{BUCKET} int").parquet(f"{self.path}/data/{generation}")
+        below = f"{self.name}/data/{generation}/{BUCKET}="
+        return {row[BUCKET]: (f"{below}{row[BUCKET]}", row["count"]) for row in found.groupBy(BUCKET).count().collect()}
+
+    def _commit(self, generation: str, schema: StructType, buckets: int, folders: dict[int, tuple[str, int]]) -> None:
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        live = [(bucket, *folder) for bucket, folder in sorted(folders.items())] or [(None, None, 0)]
+        rows = [(generation, now, schema.json(), buckets, *entry) for entry in live]
+        self.spark.createDataFrame(rows, COMMIT_DDL).coalesce(1).write.mode("append").parquet(self.commits_path)
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Rows of a bucket together, in tasks of an even size."""
+    return rows.hint("rebalance", F.col(BUCKET))
+
+
+def _together(sizes: dict[int, int], limit: int) -> Iterator[list[int]]:
+    """Buckets in groups of at most ``limit`` rows, or of one bucket."""
+    group, total = [], 0
+    for bucket, rows in sorted(sizes.items()):
+        if group and total + rows > limit:
+            yield group
+            group, total = [], 0
+        group.append(bucket)
+        total += rows
+    if group:
+        yield group
+
+
+def diff_versions(old: VersionedTable, new: VersionedTable, key: str = "id") -> DataFrame:
+    """``(key, status)`` of every ID of two versions: 'added', 'removed',
+    'changed' or 'unchanged'; where a record came from doesn't count.
+
+    Reads IDs and stored fingerprints only. IDs in files that both versions name
+    are unchanged and aren't compared."""
+    before, after = old.snapshot(), new.snapshot()
+    if before is None or after is None:
+        raise ValueError("both versions must have been written")
+    shared = {b for b, (path, _) in before.folders.items() if after.folders.get(b, ("", 0))[0] == path}
+    same = old._stored(before, shared).select(key, F.lit("unchanged").alias("status"))
+    o = old._stored(before, before.folders.keys() - shared).select(key, F.col(FINGERPRINT).alias("o"))
+    n = new._stored(after, after.folders.keys() - shared).select(key, F.col(FINGERPRINT).alias("n"))
+    status = (
+        F.when(F.col("o").isNull(), "added")
+        .when(F.col("n").isNull(), "removed")
+        .when(F.col("o") == F.col("n"), "unchanged")
+        .otherwise("changed")
+    )
+    return same.unionByName(o.join(n, key, "full_outer").select(key, status.alias("status")))
 
 
 def write_versioned(
