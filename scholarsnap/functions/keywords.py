@@ -32,6 +32,7 @@ SPECIAL_FOLDS = {
     "ŧ": "t",
     "ı": "i",
     "ǽ": "ae",
+    "ǣ": "ae",
     "ǿ": "o",
 }
 

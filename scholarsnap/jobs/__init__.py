@@ -42,13 +42,14 @@ from scholarsnap.plans.load import (
     declared_fields,
     entity_records,
     file_report,
+    kept_records,
     load_entity,
     pending_files as _pending_files,
 )
 from scholarsnap.session import run_dir
 from scholarsnap.sinks.bulk import bulk_actions, write_bulk_ndjson
 from scholarsnap.sinks.ledger import Ledger
-from scholarsnap.sinks.versioned import VersionedTable
+from scholarsnap.sinks.versioned import VersionedTable, diff_versions
 from scholarsnap.sources.files import data_archives
 from scholarsnap.sources.lines import parse_lines
 from scholarsnap.sources.merged import merged_id_sets as _merged_id_sets
@@ -643,6 +644,20 @@ def diff_snapshot_records(spark: SparkSession, root: str) -> DataFrame:
     return audit.diff_records(old, new, "id", ignore=["updated_date", "source_file"])
 
 
+def late_author_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What the late authors drop changes: the loaded authors are one version,
+    the next one starts from its files and takes the drop, and the stored
+    fingerprints of both tell added, changed and unchanged authors."""
+    t = _t(spark, root)
+    path = run_dir(spark, "author-versions")
+    before, after = (VersionedTable(spark, path, "authors", v) for v in (CURRENT_VERSION, REFRESH_VERSION))
+    before.write(catalog.loaded(t, "authors", listed_only=False), merge=False)
+    after.start_from(before)
+    late = classify(entity_records(spec("authors"), typed=t.late_authors), catalog.merged_set(t, "authors"))
+    after.write(kept_records(late, spec("authors")), unique=True)
+    return diff_versions(before, after)
+
+
 def field_census(spark: SparkSession, root: str) -> DataFrame:
     return audit.field_census(_t(spark, root).raw_lines)
 
@@ -883,6 +898,22 @@ def page_results(
     return search.page_by_number(w, page_size, page or 0)
 
 
+def ranked_works_page(spark: SparkSession, root: str, page_size: int = 100, page: int = 7) -> DataFrame:
+    """A page of all works by citation count, read from a stored ranking: only
+    the files that hold the page are opened, however deep it is."""
+    ranking = search.rank_works(_loaded_works(_t(spark, root)), run_dir(spark, "works-ranking"))
+    return search.ranked_page(ranking, page_size, page)
+
+
+def works_linked_to(
+    spark: SparkSession, root: str, targets: Sequence[str] = ("W3999000003", "A5000000055", "I100000199", "C43089")
+) -> DataFrame:
+    """Works that cite a work, have an author or institution, or are about a
+    concept, looked up in a table of all links that is sorted by target."""
+    links = search.link_works(_loaded_works(_t(spark, root)), run_dir(spark, "works-links"))
+    return links.with_value("target", targets).select("target", "kind", "id", "n_times", "position", "score")
+
+
 def authors_by_institution(
     spark: SparkSession, root: str, institutions: Sequence[str] = ("I100000199", "I100003965"), country: str | None = "US"
 ) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from scholarsnap.functions.keywords import cap_keyword, search_key
 from scholarsnap.functions.text import query_tokens, tokens
-from scholarsnap.session import written
+from scholarsnap.session import run_dir
+from scholarsnap.sinks.sorted import SortedTable
 
 MAX_PAGE_SIZE = 10_000
 
@@ -155,13 +156,15 @@ def _order() -> list[Column]:
 
 def page_by_number(works: DataFrame, page_size: int, page: int) -> DataFrame:
     """Page ``page`` (0-based) of works ordered by citation count (nulls
-    last), then ID. The first pages are a top-k; deeper ones number the rows
-    of a distributed sort."""
+    last), then ID. The first pages are a top-k; deeper ones are read from a
+    ranking that is stored first. For many pages, store one with ``rank_works``
+    and read them with ``ranked_page``."""
     _check_page_size(page_size)
     start = page * page_size
     works = works.select("id", "cited_by_count")
     if start + page_size > MAX_PAGE_SIZE:
-        return _numbered(works).where(F.col("rank").between(start + 1, start + page_size))
+        ranking = rank_works(works, run_dir(works.sparkSession, "ranked-works"))
+        return ranked_page(ranking, page_size, page)
     rows = works.orderBy(*_order()).offset(start).limit(page_size)
     w = Window.orderBy(*_order())
     return rows.withColumn("rank", (F.row_number().over(w) + F.lit(start)).cast("bigint")).select(
@@ -169,18 +172,47 @@ def page_by_number(works: DataFrame, page_size: int, page: int) -> DataFrame:
     )
 
 
-def _numbered(works: DataFrame) -> DataFrame:
-    """Works with their 1-based rank. Sorted partitions follow each other, so
-    a rank is the rows of earlier partitions plus the place in its own."""
-    # The generated ID holds the partition above bit 33 and the place below.
-    at = F.monotonically_increasing_id()
-    rows = written(works.orderBy(*_order()).withColumn("_at", at), "ranked-works")
-    rows = rows.withColumn("_part", F.shiftright("_at", 33))
-    parts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
-    rows = rows.join(F.broadcast(parts.select("_part", earlier.alias("_earlier"))), "_part")
-    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
-    return rows.select((F.col("_earlier") + place + 1).alias("rank"), "id", "cited_by_count")
+def rank_works(works: DataFrame, path: str) -> SortedTable:
+    """The order of all works, stored at ``path`` for reading any page."""
+    return SortedTable(works.sparkSession, path).write(works.select("id", "cited_by_count"), _order())
+
+
+def ranked_page(ranking: SortedTable, page_size: int, page: int) -> DataFrame:
+    """Page ``page`` (0-based) of a stored ranking, from the files that hold
+    it."""
+    _check_page_size(page_size)
+    rows = ranking.slice(page * page_size + 1, (page + 1) * page_size)
+    return rows.select("rank", "id", "cited_by_count")
+
+
+def link_works(works: DataFrame, path: str) -> SortedTable:
+    """Every link of the works to other records, stored by target at ``path``:
+    ``(target, kind, id, n_times, position, score, publication_year)``.
+
+    ``kind`` is 'work', 'author', 'institution' or 'concept'; a work's links of
+    one kind to one target are one row with their number, the first position
+    (from 1, of authorships for authors and institutions) and the greatest
+    score."""
+
+    def link(kind: str, target: Column, at: Column, score: Column | None = None) -> Column:
+        score = F.lit(None).cast("double") if score is None else score.cast("double")
+        return F.struct(F.lit(kind).alias("kind"), target.alias("target"), at.alias("at"), score.alias("score"))
+
+    authors = F.transform("authorships", lambda a, at: link("author", a["author"]["id"], at))
+    institutions = F.transform("authorships", lambda a, at: F.transform(a["institutions"], lambda i: link("institution", i["id"], at)))
+    concepts = F.transform("concepts", lambda c, at: link("concept", c["id"], at, c["score"]))
+    references = F.transform("referenced_works", lambda w, at: link("work", w, at))
+    institutions = F.flatten(F.filter(institutions, lambda of_one: of_one.isNotNull()))
+    links = F.concat(*[F.coalesce(part, F.array()) for part in (references, authors, institutions, concepts)])
+    rows = works.select("id", "publication_year", F.inline(links)).where(F.col("target").isNotNull())
+    rows = rows.groupBy("target", "kind", "id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_times"),
+        (F.min("at") + 1).alias("position"),
+        F.max("score").alias("score"),
+        F.first("publication_year").alias("publication_year"),
+    )
+    # A target of very many works fills several parts, as the order goes on.
+    return SortedTable(works.sparkSession, path).write(rows, [F.col(c) for c in ("target", "kind", "id")], "target")
 
 
 def page_after(works: DataFrame, page_size: int, last_count: int | None, last_id: str) -> DataFrame:

@@ -26,15 +26,20 @@ from scholarsnap.schemas import RAW_LINES_DDL
 from scholarsnap.sources.lines import entity_glob, parse_lines
 
 
-def read_new_lines(spark: SparkSession, source: str, fmt: str = "parquet", files_per_trigger: int = 1) -> DataFrame:
-    """A stream of raw lines from files arriving under ``source``.
+# Size of the files that a batch takes, about.
+BATCH_BYTES = 4 << 30
+
+
+def read_new_lines(spark: SparkSession, source: str, fmt: str = "parquet", batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream of raw lines from files arriving under ``source``. A batch
+    takes files of about ``batch_bytes`` together, at least one.
 
     ``fmt="parquet"``: files of raw-line rows ``(entity, source_file,
     line_no, line)``. ``fmt="text"``: gzipped JSON Lines archives laid out
     as ``<entity>/<directory>/<name>.gz``; ``source_file`` is the path below
     ``source`` and ``line_no`` is null.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     if fmt == "parquet":
         return reader.schema(RAW_LINES_DDL).parquet(source)
     if fmt == "text":

@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 
 from scholarsnap.functions.abstract import rebuild_abstract, resolve_repeated_keys
-from scholarsnap.plans import audit, search
+from scholarsnap.plans import audit, catalog, search
+from scholarsnap.sources.tables import SnapshotTables
 from pyspark.sql import functions as F
 
 
@@ -90,6 +91,46 @@ def test_deep_pages_continue_the_first_ones(spark):
         assert got == [(page * size + n, *r) for n, r in enumerate(part, 1)]
 
 
+def test_pages_open_only_their_part_of_a_ranking(spark, scratch):
+    many = spark.range(0, 3000, 1, 7).select(F.col("id").cast("string").alias("id"), (F.col("id") % 9).cast("int").alias("cited_by_count"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranking = search.rank_works(many, f"{scratch}/ranking")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = sorted((tuple(r) for r in many.collect()), key=lambda r: (-r[1], r[0]))
+    sizes = [r["rows"] for r in ranking.parts().orderBy("_part").collect()]
+    assert len(sizes) == 8 and sum(sizes) == 3000
+    for size, page in [(100, 0), (1000, 1), (7, 400), (10, 299), (10, 300)]:
+        found = search.ranked_page(ranking, size, page)
+        got = sorted(tuple(r) for r in found.collect())
+        assert got == [(page * size + n, *r) for n, r in enumerate(want[page * size : (page + 1) * size], 1)]
+    plan = search.ranked_page(ranking, 10, 299)._jdf.queryExecution().toString()
+    assert "= 7)" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_link_table_agrees_with_the_lookups(spark, sf001, scratch):
+    works = catalog.loaded(SnapshotTables(spark, sf001), "works", listed_only=False).checkpoint()
+    links = search.link_works(works, f"{scratch}/links")
+    view = catalog.searchable_works(works)
+    work, author, institution, concept = "W3999000003", "A5000000055", "I100000199", "C43089"
+    by_author = works.withColumn("author_ids", F.transform("authorships", lambda a: a["author"]["id"]))
+    for target, columns, want in [
+        (work, ["id", "n_times"], search.works_citing(view, work)),
+        (author, ["id", "position", "publication_year"], search.works_by_author(by_author, author)),
+        (institution, ["id", "publication_year"], search.works_by_institution(view, institution)),
+        (concept, ["id", "score"], search.works_by_concept(works, concept)),
+    ]:
+        assert rows(links.with_value("target", [target]).select(columns)) == rows(want) != []
+    assert links.with_value("target", ["none"]).count() == 0
+
+
+def test_link_table_of_few_works(works, scratch, spark):
+    links = search.link_works(works.withColumn("referenced_works", F.array(F.lit("W4"), F.lit(None), F.lit("W1"), F.lit("W4"))), f"{scratch}/links")
+    got = rows(links.with_value("target", ["W4", "I1", "A1"]).where("id = 'W2'").drop("publication_year", "score"))
+    assert got == [("A1", "author", "W2", 2, 1), ("I1", "institution", "W2", 1, 1), ("W4", "work", "W2", 2, 1)]
+
+
 def test_field_census_tells_text_from_objects(spark):
     lines = [
         '{"title": "{\\"a\\": {\\"b\\": 1}}", "ids": {"mag": 1}, "refs": ["[{\\"x\\": 1}]", {"y": [[{"z": 1}]]}]}',

@@ -8,8 +8,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from scholarsnap import jobs
+from scholarsnap.operators.dedup import latest_per_id
+from scholarsnap.operators.joins import drop_merged
+from scholarsnap.plans import catalog
+from scholarsnap.plans.entities import clean_authors
 from scholarsnap.sinks import versioned
 from scholarsnap.sinks.versioned import VersionedTable, bucket_of, diff_versions
+from scholarsnap.sources.tables import SnapshotTables
 
 SCHEMA = "id string, doi string, n int, updated_date string"
 
@@ -114,3 +120,20 @@ def test_lookups_skip_what_cannot_match(spark, table):
     rows = table.read().where(F.col("doi") == "10.1/7919")
     assert rows.count() == 1
     assert rows_read(rows) < 400  # of 1000, one row group a bucket
+
+
+@pytest.mark.parametrize("snapshot", ["sf001", "odd"])
+def test_late_author_changes_by_brute_force(spark, request, snapshot):
+    tables = SnapshotTables(spark, request.getfixturevalue(snapshot))
+    ignored = {"updated_date", "source_file"}
+
+    def contents(df):
+        return {r["id"]: {k: v for k, v in r.asDict(True).items() if k not in ignored} for r in df.collect()}
+
+    before = contents(catalog.loaded(tables, "authors", listed_only=False))
+    late = clean_authors(drop_merged(tables.late_authors, catalog.merged_set(tables, "authors")))
+    after = contents(latest_per_id(late.where("id IS NOT NULL AND id != ''")))
+    want = {i: "added" if i not in before else "unchanged" if after.get(i, before[i]) == before[i] else "changed" for i in before | after}
+    got = jobs.late_author_changes(spark, tables.root).collect()
+    assert len(got) == len(want) and dict(tuple(r) for r in got) == want
+    assert set(want.values()) == {"added", "changed", "unchanged"}
