@@ -125,6 +125,8 @@ DECLARED_TYPES = {
         "publication_year": "smallint",
         "cited_by_count": "int",
         "is_retracted": "boolean",
+        # Its words are keys of the map, never fields of their own.
+        "abstract_inverted_index": "map<string,array<int>>",
     },
     "authors": dict(_COMMON_DECLARED),
     "institutions": dict(_COMMON_DECLARED),

@@ -758,6 +758,7 @@ DECLARED_VALUES = """
 SELECT * FROM (VALUES
   ('works', 'id', 'string'), ('works', 'display_name', 'string'), ('works', 'publication_year', 'smallint'),
   ('works', 'cited_by_count', 'int'), ('works', 'is_retracted', 'boolean'),
+  ('works', 'abstract_inverted_index', 'map<string,array<int>>'),
   ('authors', 'id', 'string'), ('authors', 'display_name', 'string'), ('authors', 'works_count', 'int'),
   ('authors', 'cited_by_count', 'int'),
   ('institutions', 'id', 'string'), ('institutions', 'display_name', 'string'),
@@ -1039,3 +1040,27 @@ STATEMENTS.update(
         "lookup_by_identifier": LOOKUP_BY_IDENTIFIER,
     }
 )
+
+RANKED_WORKS_PAGE = f"""
+SELECT * FROM (SELECT row_number() OVER (ORDER BY cited_by_count DESC NULLS LAST, id) AS rank, id, cited_by_count
+               FROM ({LOADED_WORKS}))
+WHERE rank BETWEEN 701 AND 800
+"""
+
+WORKS_LINKED_TO = f"""
+WITH w AS ({LOADED_WORKS}),
+i AS (SELECT id, generate_subscripts(authorships, 1) AS "at",
+        unnest(list_transform(authorships, lambda a: list_transform(a.institutions, lambda i: i.id))) AS ids FROM w),
+l AS (
+  SELECT 'work' AS kind, id, unnest(referenced_works) AS target, generate_subscripts(referenced_works, 1) AS "at",
+    CAST(NULL AS DOUBLE) AS score FROM w
+  UNION ALL SELECT 'author', id, unnest(list_transform(authorships, lambda a: a.author.id)),
+    generate_subscripts(authorships, 1), NULL FROM w
+  UNION ALL SELECT 'institution', id, unnest(ids), i."at", NULL FROM i
+  UNION ALL SELECT 'concept', id, unnest(list_transform(concepts, lambda c: c.id)), generate_subscripts(concepts, 1),
+    unnest(list_transform(concepts, lambda c: c.score)) FROM w)
+SELECT target, kind, id, CAST(count(*) AS INT) AS n_times, CAST(min("at") AS INT) AS position, max(score) AS score
+FROM l WHERE target IN ('W3999000003', 'A5000000055', 'I100000199', 'C43089') GROUP BY target, kind, id
+"""
+
+STATEMENTS.update({"ranked_works_page": RANKED_WORKS_PAGE, "works_linked_to": WORKS_LINKED_TO})

@@ -2,8 +2,8 @@
 
 An entity lives in ``<root>/<entity>_<version>``. Its rows are dealt to buckets
 by a hash of their ID; a bucket is a folder of files. Each write puts new
-folders below ``data/<generation>`` and then appends one row per live bucket to
-the commit log ``commits``; readers take the folders of the newest committed
+folders below ``data/<generation>`` and then appends a row to the commit log
+``commits`` that lists the folders of all buckets; readers take those of the newest
 generation. Files are never changed, so a table can be read while it is written,
 a write that dies before its commit leaves the table as it was, and other
 versions are never touched.
@@ -36,7 +36,8 @@ from scholarsnap.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcas
 from scholarsnap.session import written
 
 COMMIT_DDL = (
-    "generation string, committed_at timestamp_ntz, schema string, buckets int, bucket int, path string, rows bigint"
+    "generation string, committed_at timestamp_ntz, schema string, buckets int, "
+    "folders array<struct<bucket:int,path:string,rows:bigint>>"
 )
 # Rows that a bucket is meant to hold, and the most buckets of a table.
 BUCKET_ROWS = 100_000
@@ -110,23 +111,20 @@ class VersionedTable:
             raise
 
     def current_generation(self) -> str | None:
-        log = self.commits()
-        if log is None:
-            return None
-        row = log.agg(F.max("generation").alias("g")).first()
-        return None if row is None else row["g"]
+        snapshot = self.snapshot()
+        return None if snapshot is None else snapshot.generation
 
     def exists(self) -> bool:
         return self.current_generation() is not None
 
     def snapshot(self) -> Snapshot | None:
-        """The newest committed generation, at most ``MAX_BUCKETS`` log rows."""
-        generation = self.current_generation()
-        if generation is None:
+        """The newest committed generation."""
+        log = self.commits()
+        newest = log and log.agg(F.max_by(F.struct("*"), "generation").alias("c")).first()["c"]
+        if newest is None:
             return None
-        entries = self.commits().where(F.col("generation") == generation).collect()
-        folders = {e["bucket"]: (e["path"], e["rows"]) for e in entries if e["path"] is not None}
-        return Snapshot(generation, StructType.fromJson(json.loads(entries[0]["schema"])), entries[0]["buckets"], folders)
+        folders = {f["bucket"]: (f["path"], f["rows"]) for f in newest["folders"]}
+        return Snapshot(newest["generation"], StructType.fromJson(json.loads(newest["schema"])), newest["buckets"], folders)
 
     def _stored(self, snapshot: Snapshot, buckets: Iterable[int]) -> DataFrame:
         """Rows of some buckets with their fingerprints."""
@@ -222,8 +220,8 @@ class VersionedTable:
 
     def _commit(self, generation: str, schema: StructType, buckets: int, folders: dict[int, tuple[str, int]]) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        live = [(bucket, *folder) for bucket, folder in sorted(folders.items())] or [(None, None, 0)]
-        rows = [(generation, now, schema.json(), buckets, *entry) for entry in live]
+        live = [(bucket, *folder) for bucket, folder in sorted(folders.items())]
+        rows = [(generation, now, schema.json(), buckets, live)]
         self.spark.createDataFrame(rows, COMMIT_DDL).coalesce(1).write.mode("append").parquet(self.commits_path)
 
 

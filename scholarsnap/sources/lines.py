@@ -11,11 +11,10 @@ a reason:
                   shortening;
 * ``bad_type``    a declared field does not fit its type.
 
-The checks apply in that order. Parsing is one ``from_json`` per line, plus,
-for IDs whose text looks numeric, a one-field parse that tells a JSON number
-from a string. A map
-field whose object repeats a key keeps the key at its first place with its
-last value, as a JSON parser does.
+The checks apply in that order. A line is parsed once: as the only element of a
+list, which tells one object from several in a row. A map field whose object
+repeats a key keeps the key at its first place with its last value, as a JSON
+parser does.
 """
 
 from __future__ import annotations
@@ -25,24 +24,26 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
     IntegerType,
     LongType,
+    MapType,
     ShortType,
     StringType,
     StructField,
     StructType,
     TimestampNTZType,
     TimestampType,
+    VariantType,
 )
 
 from scholarsnap.functions.abstract import resolve_repeated_keys
 from scholarsnap.functions.ids import json_number_text, short_key
 from scholarsnap.schemas import entity_schema
 
-CORRUPT = "_corrupt"
 _INTEGRAL = (ShortType, IntegerType, LongType)
 
 
@@ -92,13 +93,24 @@ def _re_escape(s: str) -> str:
     return re.escape(s)
 
 
+def with_object(lines: DataFrame, name: str, schema: StructType | MapType) -> DataFrame:
+    """``lines`` with the value of each line that is exactly one JSON object,
+    else null. Every line is parsed once, however often the value is used."""
+    values = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), ArrayType(schema), {"allowSingleQuotes": "false"})
+    braced = F.col("line").rlike(r"^\s*\{") & F.col("line").rlike(r"\}\s*$")
+    one = F.when(braced & (F.size(name) == 1), F.get(name, F.lit(0)))
+    return lines.withColumn(name, values).withColumn(name, one)
+
+
 def text_schema(schema: StructType) -> StructType:
     """The record schema with every top-level scalar that is not a string
     read as text, so that a value of the wrong type never fails the parse and
-    can be judged by ``conform``."""
+    can be judged by ``conform_value``. The ID keeps its JSON type."""
     fields = []
     for f in schema.fields:
-        if _is_scalar(f.dataType) and not isinstance(f.dataType, StringType):
+        if f.name == "id":
+            fields.append(StructField(f.name, VariantType(), True))
+        elif _is_scalar(f.dataType) and not isinstance(f.dataType, StringType):
             fields.append(StructField(f.name, StringType(), True))
         else:
             fields.append(f)
@@ -142,45 +154,25 @@ def parse_lines(
     typed top-level scalar.
     """
     schema = schema or entity_schema(entity)
-    tschema = text_schema(schema)
-    parse_schema = StructType(tschema.fields + [StructField(CORRUPT, StringType(), True)])
-    opts = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
     typed_scalars = [
         f for f in schema.fields if _is_scalar(f.dataType) and not isinstance(f.dataType, StringType)
     ]
     declared = [f.name for f in typed_scalars] if declared is None else list(declared)
 
-    line = F.col("line")
-    p = F.from_json(line, parse_schema, opts)
-    df = lines.select(
-        "source_file",
-        F.col("line_no").alias("_line_no"),
-        line.alias("_line"),
-        p.alias("_p"),
-    )
-    # Tell a JSON number from a string only where the text looks numeric: a
-    # second parse of the line, as a double, succeeds for numbers alone.
-    looks_numeric = F.col("_p.id").rlike(r"^[-+0-9.eE]+$")
-    df = df.withColumn("_id_double", F.when(looks_numeric, F.from_json(F.col("_line"), "id double")["id"]))
+    df = with_object(lines.select("source_file", "line_no", "line"), "_p", text_schema(schema))
+    df = df.withColumnsRenamed({"line_no": "_line_no", "line": "_line"})
     empty = F.col("_line").isNull() | F.col("_line").rlike(r"^\s*$")
-    # A line is one object if it is still one value inside another object;
-    # whether its fields fit the schema is another matter.
-    wrapped = F.concat(F.lit('{"r":'), F.col("_line"), F.lit(',"z":1}'))
-    wrapped = F.from_json(wrapped, "map<string,string>", {"allowSingleQuotes": "false"})
-    one_object = (
-        F.coalesce(F.size(wrapped) == 2, F.lit(False))
-        & F.col("_p").isNotNull()
-        & F.col("_line").rlike(r"^\s*\{")
-        & F.col("_line").rlike(r"\}\s*$")
-    )
-    raw_id = F.col("_p.id")
-    id_number = F.col("_id_double").isNotNull()
+    one_object = F.col("_p").isNotNull()
+    id_kind = F.schema_of_variant("_p.id")
+    id_number = F.coalesce(id_kind.rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.lit(False))
+    raw_id = F.try_variant_get("_p.id", "$", "string")
+    id_double = F.when(id_number, F.try_variant_get("_p.id", "$", "double"))
     cols: list[Column] = []
     checks: list[Column] = []
     for f in schema.fields:
         src = F.col(f"_p.{f.name}")
         if f.name == "id":
-            cols.append(F.when(id_number, json_number_text(raw_id, F.col("_id_double"))).otherwise(raw_id).alias("id"))
+            cols.append(F.when(id_number, json_number_text(raw_id, id_double)).otherwise(raw_id).alias("id"))
         elif f in typed_scalars:
             typed = conform_value(src, f.dataType)
             cols.append(typed.alias(f.name))
@@ -198,7 +190,7 @@ def parse_lines(
         "source_file",
         "_line_no",
         "_line",
-        (~empty & one_object).alias("_parsed"),
+        one_object.alias("_parsed"),
         (one_object & id_number).alias("_id_number"),
         (one_object & bad_type).alias("_bad_type"),
         empty.alias("_empty"),

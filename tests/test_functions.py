@@ -200,6 +200,16 @@ def test_reject_reasons_in_order(spark):
     ]
 
 
+def test_a_line_is_parsed_once_and_must_be_one_object(spark):
+    lines = ['{"id":"W1"}{"id":"W2"}', "{'id':'W1'}", '{"id":"W1"},{"id":"W2"}', '[{"id":"W1"}]', '{"id":"W1"},"z":{"x":1}',
+             ' {"id":"W1","host_venue":"no object","doi":"d"} ']
+    df = spark.createDataFrame([("works", "f", i, t) for i, t in enumerate(lines)], "entity string, source_file string, line_no bigint, line string")
+    parsed = parse_lines(df, "works")
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    rows = parsed.orderBy("_line_no").select("_parsed", "id", "doi", "host_venue").collect()
+    assert [tuple(r) for r in rows] == [(False, None, None, None)] * 5 + [(True, "W1", "d", None)]
+
+
 def test_level_conforms_to_smallint(spark):
     lines = ['{"id": "C1", "level": "12"}', '{"id": "C2", "level": 40000}', '{"id": "C3", "level": "x"}',
              '{"id": "C4", "level": 12.7}', '{"id": "C5", "level": true}', '{"id": "C6"}']
@@ -215,7 +225,7 @@ def test_level_conforms_to_smallint(spark):
 
 
 def test_folding_covers_letters_with_separate_accents(spark):
-    names = {"İstanbul": "istanbul", "Ħal": "hal", "Ǽ": "ae", "Cafe\u0301": "cafe", "й": "й"}
+    names = {"İstanbul": "istanbul", "Ħal": "hal", "Ǽ": "ae", "Ǣ": "ae", "Cafe\u0301": "cafe", "й": "й"}
     df = spark.createDataFrame([(n,) for n in names], "n string")
     once = fold_keyword("n")
     assert {r[0]: r[1] for r in df.select("n", once).collect()} == names

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from scholarsnap.functions.abstract import rebuild_abstract, resolve_repeated_keys
+from scholarsnap.jobs import DECLARED_TYPES
 from scholarsnap.plans import audit, catalog, search
 from scholarsnap.sources.tables import SnapshotTables
 from pyspark.sql import functions as F
@@ -136,12 +137,22 @@ def test_field_census_tells_text_from_objects(spark):
         '{"title": "{\\"a\\": {\\"b\\": 1}}", "ids": {"mag": 1}, "refs": ["[{\\"x\\": 1}]", {"y": [[{"z": 1}]]}]}',
         '{"title": "plain", "ids": {"k": {"d": 1, "d": 2}}}',
         "not json",
+        '{"one": 1}{"two": 2}',
+        "{'single': 1}",
     ]
     df = spark.createDataFrame([("works", line) for line in lines], "entity string, line string")
     # title, ids, ids.mag, ids.k, ids.k.d, refs, refs.y, refs.y.z
     assert rows(audit.field_census(df)) == [("works", 8, False, 3)]
 
 
+def test_schema_covers_lines_of_one_object_and_declares_the_index(spark):
+    lines = ['{"id": "W1", "abstract_inverted_index": {"a": [0]}}', '{"id": "W2", "n": 1.5}', '{"id":"W3"}{"id":"W4"}', "{'m': 1}"]
+    df = spark.createDataFrame([("works", line) for line in lines], "entity string, line string")
+    assert rows(audit.discover_schema(df, DECLARED_TYPES)) == [
+        ("works", "abstract_inverted_index", "map<string,array<int>>", 1, 0), ("works", "id", "string", 2, 0), ("works", "n", "double", 1, 0),
+    ]
+
+
 def test_repeated_words_of_a_long_abstract(spark):
     index = "{" + ",".join(f'"w{i}": [{i}]' for i in range(20_000)) + ', "w1": [30000], "w0": null, "w2": [5, 1]}'
     df = spark.createDataFrame([(index,), ('{"a": [1], "b": [0]}',)], "line string")
