@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .marks import unpacked
 from .storage import stored
 
 # Benchmark characters that are sent to the tasks at once; more take more passes.
@@ -83,7 +84,7 @@ def search(shard: list[bytes], wanted: Passages) -> list[dict]:
     suffixes = np.flatnonzero(known >= wanted.window.min(initial=1 << 60))
     rank = np.zeros(len(suffixes), np.int64)
     live, live_rank = np.arange(len(wanted.start)), np.zeros(len(wanted.start), np.int64)
-    depth, base = 0, len(wanted.numbers) + 1
+    depth, base, widest = 0, len(wanted.numbers) + 1, wanted.window.max(initial=0)
     while len(live) and len(suffixes):
         keys = rank * base + ids[np.minimum(suffixes + depth, len(ids) - 1)]
         order = np.argsort(keys, kind="stable")
@@ -112,6 +113,9 @@ def search(shard: list[bytes], wanted: Passages) -> list[dict]:
         suffixes, rank = suffixes[inside], rank[inside]
         more = wanted.start[live] + depth < wanted.stop[live]
         live, live_rank = live[more], live_rank[more]
+        if depth == widest and len(live):
+            longer = ~_go_on_before(ids, suffixes, rank, live, live_rank, wanted)
+            live, live_rank = live[longer], live_rank[longer]
 
     edges = np.flatnonzero(np.diff(np.cumsum(covered) > 0, prepend=False))
     begins, ends = edges[::2], edges[1::2]
@@ -127,6 +131,19 @@ def search(shard: list[bytes], wanted: Passages) -> list[dict]:
     ]
 
 
+def _go_on_before(ids, suffixes, rank, live, live_rank, wanted: Passages) -> np.ndarray:
+    """Benchmark suffixes that are preceded by the same word as all corpus
+    suffixes they match. They only repeat the end of longer matches, so a
+    passage of any length is followed from its first word alone."""
+    groups = np.flatnonzero(np.diff(rank, prepend=-1))
+    before = np.where(suffixes > 0, ids[suffixes - 1], 0)
+    least, greatest = np.minimum.reduceat(before, groups), np.maximum.reduceat(before, groups)
+    first_of_item = np.diff(wanted.item, prepend=-1) != 0
+    own = np.where(first_of_item, -1, wanted.words[wanted.start - 1])[live]
+    group = np.searchsorted(rank[groups], live_rank)
+    return (least[group] == own) & (greatest[group] == own)
+
+
 def _ranges(live, low, high, wanted: Passages, depth: int) -> Iterator[tuple[int, int, set[int]]]:
     """Ranges in which a whole window has just matched, with the items that
     hold that window."""
@@ -200,7 +217,7 @@ def find_passages(
     inside a benchmark passage of ``window`` words (or inside a whole shorter
     item), the items, and the longest verbatim match in words.
 
-    Null texts have no words. The benchmark's size is measured first: what
+    Null texts have no words; long texts are searched whole. The benchmark's size is measured first: what
     exceeds ``block_chars`` is searched in further passes over the corpus."""
     benchmark = benchmark.select(F.col(item).cast("string").alias("name"), F.col("text").alias("text"))
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -219,5 +236,6 @@ def find_passages(
 
 def drop_contaminated(df: DataFrame, benchmark: DataFrame, text: str = "text", window: int = 10) -> DataFrame:
     """``df`` without the rows that hold a benchmark passage."""
-    found = find_passages(df, benchmark, text, window, name="_matches")
-    return found.where(F.size("_matches.spans") == 0).drop("_matches")
+    rows = df.select(F.struct("*").alias("record"), F.col(text).alias("text"))
+    found = find_passages(rows, benchmark, "text", window)
+    return found.where(F.size("matches.spans") == 0).select(*unpacked("record", df))

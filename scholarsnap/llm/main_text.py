@@ -154,8 +154,12 @@ def blocks_of(page: str) -> list[Block]:
             open_tags[stack.pop()[0]] -= 1
         open_tags[stack.pop()[0]] -= 1
 
+    # Behind the last ">" no tag ends, so none is looked for there.
+    last = page.rfind(">") + 1
+    comment = page.find("<!--", last)
+    page = page[:comment] if comment >= 0 else page
     while True:
-        found = _MARKUP.search(page, at)
+        found = _MARKUP.search(page, at, last) if at < last else None
         piece = page[at : found.start() if found else len(page)]
         if piece:
             pieces.append(piece)
@@ -165,6 +169,8 @@ def blocks_of(page: str) -> list[Block]:
             break
         at = found.end()
         if not found[2]:
+            if at == last and found[0].startswith("<!--") and not found[0].endswith("-->"):
+                break  # a comment without an end
             continue
         tag, closing = found[2].lower(), bool(found[1])
         if tag == "br":

@@ -50,9 +50,15 @@ def without_rows(df: DataFrame, columns: list[str], dropped: DataFrame, repeated
     are shuffled, and the few that share a mark with them."""
     pair = ["__row", "__also"]
     listed = dropped.select(pair).unionByName(repeated.select(pair))
-    first, second = row_hashes(*columns)
-    marked = with_mark(df.withColumn("__row", first).withColumn("__also", second), F.col("__row"), marks(listed))
+    # In a struct, columns of any name stay apart from those that are added.
+    marked = with_mark(df.select(F.struct("*").alias("__record"), *row_hashes(*columns)), F.col("__row"), marks(listed))
     some = marked.where("__marked")
     others = some.join(listed, pair, "left_anti")
     single = some.join(repeated, pair, "left_semi").dropDuplicates(pair)
-    return marked.where("NOT __marked").unionByName(others).unionByName(single).drop("__marked", *pair)
+    kept = marked.where("NOT __marked").unionByName(others).unionByName(single)
+    return kept.select(*unpacked("__record", df))
+
+
+def unpacked(record: str, df: DataFrame) -> list[Column]:
+    """The columns of ``df`` from a struct of them."""
+    return [F.col(record)[name].alias(name) for name in df.columns]

@@ -1,13 +1,15 @@
 """Mixing sources to target weights.
 
 A source's target is its weight's share of all words, at most ``max_copies``
-times its own. Every document gets the whole copies that all of its source can
-have. What is missing is drawn in a random order in which all documents of a
-source are equal, so that long texts are no likelier than short ones: the first
-ones are taken until the next would exceed the missing words; then the
-largest documents that fit fill the gap. Rows alike in key, source and size,
-such as repeated ones and those without a key, share a rank; where not all of
-them fit, as many as do are taken.
+times its own. Within a source long documents get fewer copies on average, so
+that a few of them don't stand for the whole: one of 16 times the length half as
+many. The whole copies of that average are certain. The rest of it is the
+probability of one more copy, for which Pareto order sampling draws: documents
+are ranked by random odds divided by their inclusion odds, and the first ones are
+taken until the next would exceed the missing words; then the largest documents
+that fit fill the gap. Rows alike in key, source and size, such as repeated ones
+and those without a key, share a rank; where not all of them fit, as many as do
+are taken.
 
 The ranks of a source are summed in buckets first. Only the bucket in which the
 sample ends is looked at row by row, so no task gets a whole source.
@@ -22,6 +24,10 @@ from pyspark.sql import functions as F
 WEIGHTS = (5, 2, 1)
 BUCKETS = 1 << 12
 SEED = 17
+# Documents are alike in length if it has as many binary digits; with each digit
+# more, the average number of copies falls by this factor.
+LENGTHS = 64
+FADING = 2**-0.25
 # Share of a target that needn't be filled up.
 TOLERANCE = 1e-3
 
@@ -50,10 +56,36 @@ def targets(sizes: dict[str | None, int], weights: tuple[float, ...] = WEIGHTS,
     return given
 
 
+def average_copies(words: dict[int, int], target: float, max_copies: int = 3) -> list[float]:
+    """How often a mix takes a document of each length on average, so that
+    ``words`` (by length) add up to ``target``."""
+    copies = [0.0] * LENGTHS
+    open_, rest = sorted(length for length, n in words.items() if n), target
+    while open_:
+        unit = rest / sum(words[length] * FADING**length for length in open_)
+        # The shortest ones get the most, so they reach the limit first.
+        if unit * FADING ** open_[0] < max_copies:
+            for length in open_:
+                copies[length] = unit * FADING**length
+            break
+        copies[open_[0]] = float(max_copies)
+        rest -= max_copies * words[open_.pop(0)]
+    return copies
+
+
+def _length(size: Column) -> Column:
+    """Binary digits of a document's size, less one; those of an empty one
+    count as one."""
+    return F.length(F.bin(F.greatest(size, F.lit(1)))) - 1
+
+
 def _rank(key: str) -> Column:
-    """A random number from 0 to 1 that depends on the key, the source and the
-    size only."""
-    return (F.shiftrightunsigned(F.xxhash64(key, "source", "size", F.lit(SEED)), 11) + 0.5) * 2.0**-53
+    """Random odds over inclusion odds, as a number from 0 to 1. It depends on
+    the key, the source and the size only."""
+    chance = (F.shiftrightunsigned(F.xxhash64(key, "source", "size", F.lit(SEED)), 11) + 0.5) * 2.0**-53
+    included = F.get("_chances", _length(F.col("size")))
+    odds = chance * (1 - included)
+    return odds / (odds + (1 - chance) * included)
 
 
 def _planned(df: DataFrame, plan: pa.Table) -> DataFrame:
@@ -63,8 +95,10 @@ def _planned(df: DataFrame, plan: pa.Table) -> DataFrame:
 
 
 def _lines(rows: list[dict]) -> pa.Table:
-    numbers = ("source_size", "target", "_whole", "_missing", "_bucket", "_cut", "_gap")
-    return pa.Table.from_pylist(rows, pa.schema([("_source", pa.string()), *((name, pa.float64()) for name in numbers), ("_fillers", pa.list_(pa.float64())), ("_parts", pa.map_(pa.float64(), pa.int64()))]))
+    numbers = ("source_size", "target", "_missing", "_bucket", "_cut", "_gap")
+    lists = ("_wholes", "_chances", "_fillers")
+    columns = [("_source", pa.string()), *((name, pa.float64()) for name in numbers), *((name, pa.list_(pa.float64())) for name in lists)]
+    return pa.Table.from_pylist(rows, pa.schema([*columns, ("_parts", pa.map_(pa.float64(), pa.int64()))]))
 
 
 def mixing_plan(sized: DataFrame, key: str, weights: tuple[float, ...] = WEIGHTS, max_copies: int = 3) -> pa.Table:
@@ -73,17 +107,23 @@ def mixing_plan(sized: DataFrame, key: str, weights: tuple[float, ...] = WEIGHTS
 
     Only numbers of sources are collected; there are as many as a list of
     weights can serve."""
-    sums = {row[0]: row[1] for row in sized.groupBy("source").agg(F.sum("size")).collect()}
+    words: dict[str | None, dict[int, int]] = {}
+    for name, length, size in sized.groupBy("source", _length(F.col("size"))).agg(F.sum("size")).collect():
+        words.setdefault(name, {})[length] = size
+    sums = {name: sum(of_source.values()) for name, of_source in words.items()}
     wanted = targets(sums, weights, max_copies)
     plan = {}
-    for name, size in sums.items():
-        whole = int(wanted[name] // size) if size else 0
-        missing = max(0.0, wanted[name] - whole * size)
-        plan[name] = {"_source": name, "source_size": size, "target": wanted[name], "_whole": whole}
-        plan[name] |= {"_missing": missing, "_cut": -1.0, "_bucket": -1.0, "_gap": missing, "_fillers": [], "_parts": {}}
+    for name, of_source in words.items():
+        copies = average_copies(of_source, wanted[name], max_copies)
+        wholes = [float(int(n)) for n in copies]
+        missing = max(0.0, wanted[name] - sum(wholes[length] * n for length, n in of_source.items()))
+        plan[name] = {"_source": name, "source_size": sums[name], "target": wanted[name], "_wholes": wholes}
+        plan[name] |= {"_chances": [n - whole for n, whole in zip(copies, wholes)], "_missing": missing}
+        plan[name] |= {"_cut": -1.0, "_bucket": -1.0, "_gap": missing, "_fillers": [], "_parts": {}}
 
     def ranked() -> DataFrame:
         rows = _planned(sized.where("size > 0"), _lines(list(plan.values()))).where("_missing >= 1")
+        rows = rows.where(F.get("_chances", _length(F.col("size"))) > 0)
         return rows.withColumn("_rank", _rank(key)).withColumn("_of", F.floor(F.col("_rank") * BUCKETS).cast("double"))
 
     in_order = Window.partitionBy("source")
@@ -126,16 +166,16 @@ def with_copies(sized: DataFrame, plan: pa.Table, key: str, order: Column | None
     the mix takes the document. Where only some of the rows alike in key,
     source and size fit, the first by ``order`` are taken."""
     rows = _planned(sized, plan).withColumn("_rank", _rank(key))
-    drawn = (F.col("_missing") >= 1) & ((F.col("_rank") < F.col("_cut")) | F.array_contains("_fillers", F.col("_rank")))
+    drawn = (F.col("size") > 0) & (F.get("_chances", _length(F.col("size"))) > 0) & (F.col("_missing") >= 1) & ((F.col("_rank") < F.col("_cut")) | F.array_contains("_fillers", F.col("_rank")))
     rows = rows.withColumn("_drawn", drawn)
     if any(plan["_parts"].to_pylist()):
         part = F.try_element_at("_parts", F.col("_rank"))
         alike = Window.partitionBy("source", "_rank").orderBy(F.lit(0) if order is None else order)
         some = rows.where(part.isNotNull()).withColumn("_drawn", F.row_number().over(alike) <= part)
         rows = rows.where(part.isNull()).unionByName(some)
-    rows = rows.withColumn("copies", F.col("_whole").cast("int") + F.col("_drawn").cast("int"))
+    rows = rows.withColumn("copies", F.get("_wholes", _length(F.col("size"))).cast("int") + F.col("_drawn").cast("int"))
     rows = rows.withColumn("source_size", F.col("source_size").cast("long"))
-    return rows.drop("_whole", "_missing", "_bucket", "_cut", "_gap", "_fillers", "_parts", "_rank", "_drawn")
+    return rows.drop("_wholes", "_chances", "_missing", "_bucket", "_cut", "_gap", "_fillers", "_parts", "_rank", "_drawn")
 
 
 def mix(df: DataFrame, sized: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:

@@ -30,7 +30,8 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _LONG = 32  # characters of the shortest string that is looked into
-_TOKEN = re.compile(r"[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
+# Tried at the beginning of a run only, so that long words take no longer.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{2,}+\.[A-Za-z0-9_-]*+")
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{60,}={0,2}")
 _ESCAPED = re.compile(r"\\+(?:u00([0-9a-fA-F]{2})|([nrt/]))")
 _ARMOUR = re.compile(
@@ -194,7 +195,8 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
 
 
 def secrets(text: Column) -> Column:
-    """Spans of secrets in a text column, in characters. Null has none."""
+    """Spans of secrets in a text column, in characters. Null has none; the
+    time a text takes grows with its length, also for words of any length."""
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("stop", pa.int64())]))
 
     @F.arrow_udf(SPAN)

@@ -65,7 +65,8 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
 
 def _cells(max_distance: int) -> Column:
     """The grid cells of the column ``fingerprint``, one for each choice of
-    bands."""
+    bands. Bits that differ lie in the other bands, so a cell is divided by the
+    bits of its own: even in a crowded one few fingerprints are compared."""
     low, high = (F.shiftrightunsigned("fingerprint", k).bitwiseAND(F.lit(0x5555555555555555)) for k in (0, 1))
     counts = low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
     bands = np.array_split(np.arange(SEGMENTS), max_distance + SHARED_BANDS)
@@ -73,7 +74,8 @@ def _cells(max_distance: int) -> Column:
     for number, chosen in enumerate(combinations(bands, SHARED_BANDS)):
         mask = sum(3 << 2 * int(segment) for segment in np.concatenate(chosen))
         signed = mask - (1 << 64) if mask >> 63 else mask
-        cells.append(F.xxhash64(counts.bitwiseAND(F.lit(signed)), F.lit(number)))
+        own = F.col("fingerprint").bitwiseAND(F.lit(signed))
+        cells.append(F.xxhash64(counts.bitwiseAND(F.lit(signed)), own, F.lit(number)))
     return F.array(*cells)
 
 
