@@ -22,8 +22,10 @@ from scholarsnap.llm.storage import stored
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a language and names those that lack one."""
     model = fit_language(language_sample(docs, LANGUAGE_DOCUMENTS))
-    found = docs.withColumn("_found", model.predict(F.col("text"))).where(F.col("_found.language") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "_found.language")).drop("_found")
+    found = docs.select(F.struct("*").alias("record"), model.predict(F.col("text")).alias("found"))
+    lang = F.coalesce(F.col("record")["lang"], "found.language").alias("lang")
+    columns = [lang if name == "lang" else F.col("record")[name].alias(name) for name in docs.columns]
+    return found.where(F.col("found.language") != UNKNOWN).select(*columns)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
