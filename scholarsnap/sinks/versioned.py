@@ -188,8 +188,8 @@ class VersionedTable:
             kept = self._kept(present, buckets, some, sum(sizes[b] for b in buckets), key)
             kept = kept.withColumn(BUCKET, bucket_of(key, present.buckets))
             self._put(generation, kept.unionByName(_dealt(some), allowMissingColumns=True), key)
-        folders = {b: folder for b, folder in present.folders.items() if b not in sizes} | self._folders(generation)
-        self._commit(generation, schema, present.buckets, folders)
+        folders = {b: folder for b, folder in present.folders.items() if b not in sizes}
+        self._commit(generation, schema, present.buckets, folders | (self._folders(generation) if sizes else {}))
         return generation
 
     def _kept(self, present: Snapshot, buckets: Iterable[int], batch: DataFrame, rows: int, key: str) -> DataFrame:

@@ -85,6 +85,7 @@ def test_empty_table_and_missing_keys(spark, scratch):
     assert table.exists() and table.read().count() == 0 and table.read().columns == ["id", "doi", "n", "updated_date"]
     keyless = spark.createDataFrame([(None, "a", 1, "1"), (None, "b", 2, "1")], SCHEMA)
     table.write(keyless)
+    table.write(records(spark, []))
     table.write(records(spark, [1]))
     assert sorted(r["doi"] for r in table.read().collect()) == ["10.1/7919", "a", "b"]
 
