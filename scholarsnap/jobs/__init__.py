@@ -24,7 +24,7 @@ from scholarsnap.functions.ids import short_doi, short_id, short_id_list, short_
 from scholarsnap.functions.keywords import cap_keyword, fold_keyword, keyword_length
 from scholarsnap.operators.joins import drop_merged as _drop_merged
 from scholarsnap.operators.nested import clean_elements, drop_fields as _drop_fields, prune_empty as _prune_empty
-from scholarsnap.plans import audit, catalog, network, repair, search
+from scholarsnap.plans import audit, catalog, indicators, network, relevance, repair, search
 from scholarsnap.plans.entities import (
     ENTITIES,
     clean_authors as _clean_authors,
@@ -47,6 +47,7 @@ from scholarsnap.plans.load import (
     pending_files as _pending_files,
 )
 from scholarsnap.session import run_dir
+from scholarsnap.sinks import bulk
 from scholarsnap.sinks.bulk import bulk_actions, write_bulk_ndjson
 from scholarsnap.sinks.ledger import Ledger
 from scholarsnap.sinks.versioned import VersionedTable, diff_versions
@@ -627,6 +628,15 @@ def export_bulk_ndjson(spark: SparkSession, root: str, version: str = CURRENT_VE
     return pairs
 
 
+def export_version(spark: SparkSession, root: str, version: str = CURRENT_VERSION) -> DataFrame:
+    """Load every record of all five entities into one version, then export that
+    version as bulk files; returns what the files hold."""
+    t, out = _t(spark, root), run_dir(spark, "export")
+    for entity in ENTITIES:
+        VersionedTable(spark, out, entity, version).write(catalog.loaded(t, entity, listed_only=False), merge=False)
+    return bulk.export_version(spark, out, version, ENTITIES, f"{out}/batches")
+
+
 # --- audits ------------------------------------------------------------------
 
 
@@ -753,6 +763,21 @@ def work_influence(spark: SparkSession, root: str) -> DataFrame:
     return network.work_influence(catalog.loaded(_t(spark, root), "works"))
 
 
+def venue_impact_factor(spark: SparkSession, root: str) -> DataFrame:
+    """Two-year impact factor of every venue and year."""
+    return indicators.venue_impact_factor(catalog.searchable_works(_loaded_works(_t(spark, root))))
+
+
+def field_weighted_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Citations of every loaded work relative to its concepts and year."""
+    return indicators.field_weighted_impact(catalog.searchable_works(_loaded_works(_t(spark, root))))
+
+
+def similar_works(spark: SparkSession, root: str) -> DataFrame:
+    """The ten works most often cited along with each work of a full refresh."""
+    return indicators.similar_works(catalog.searchable_works(catalog.loaded(_t(spark, root), "works")))
+
+
 def repair_merged_links(spark: SparkSession, root: str) -> DataFrame:
     """Links of loaded works, pointed past merged-away records."""
     t = _t(spark, root)
@@ -887,6 +912,15 @@ def match_text(
     raise ValueError("target must be 'works' or 'concepts'")
 
 
+def rank_text(spark: SparkSession, root: str, queries: DataFrame | None = None, k: int = 10) -> DataFrame:
+    """The most relevant loaded works for each query; by default the names of all
+    concepts are the queries."""
+    t = _t(spark, root)
+    if queries is None:
+        queries = t.concepts.select(F.col("display_name").alias("query"))
+    return relevance.rank_text(_loaded_works(t), queries, k)
+
+
 def page_results(
     spark: SparkSession,
     root: str,

@@ -1064,3 +1064,48 @@ FROM l WHERE target IN ('W3999000003', 'A5000000055', 'I100000199', 'C43089') GR
 """
 
 STATEMENTS.update({"ranked_works_page": RANKED_WORKS_PAGE, "works_linked_to": WORKS_LINKED_TO})
+
+# A pair of works counts once, however often one lists the other.
+CITATIONS = f"SELECT DISTINCT id AS citing, unnest(referenced_works) AS cited FROM ({SEARCHABLE_WORKS})"
+
+VENUE_IMPACT_FACTOR = f"""
+WITH w AS MATERIALIZED (SELECT id, host_venue_id AS venue_id, CAST(publication_year AS INTEGER) AS year FROM ({SEARCHABLE_WORKS})),
+i AS (SELECT id, venue_id, year + unnest([1, 2]) AS year FROM w WHERE venue_id IS NOT NULL AND year IS NOT NULL),
+c AS (SELECT i.venue_id, i.year, count(*) AS n FROM ({CITATIONS}) r JOIN w ON w.id = r.citing
+      JOIN i ON i.id = r.cited AND i.year = w.year GROUP BY ALL),
+n AS (SELECT venue_id, year, count(*) AS n FROM i WHERE year <= (SELECT max(year) FROM w) GROUP BY ALL)
+SELECT venue_id, year, n.n AS n_items, coalesce(c.n, 0) AS n_citations, coalesce(c.n, 0) / n.n AS impact_factor
+FROM n LEFT JOIN c USING (venue_id, year)
+"""
+
+FIELD_WEIGHTED_IMPACT = f"""
+WITH w AS MATERIALIZED (SELECT id, publication_year AS year, coalesce(cited_by_count, 0) AS cited, concept_ids FROM ({SEARCHABLE_WORKS})),
+m AS (SELECT DISTINCT id, year, cited, unnest(concept_ids) AS concept FROM w WHERE year IS NOT NULL),
+g AS (SELECT *, avg(cited) OVER (PARTITION BY concept, year) AS mean FROM m)
+SELECT w.id, CAST(count(g.id) AS INTEGER) AS n_groups, avg(g.cited / nullif(g.mean, 0)) AS impact
+FROM w LEFT JOIN g ON g.id = w.id GROUP BY w.id
+"""
+
+# All words of a text, repeats included.
+WORDS = "regexp_extract_all(lower(coalesce({x}, '')), '[\\p{{L}}\\p{{N}}]+')"
+
+RANK_TEXT = f"""
+WITH w AS MATERIALIZED (SELECT id, list_concat({WORDS.format(x='display_name')}, {WORDS.format(x='abstract')}) AS words FROM ({LOADED_WORKS})),
+s AS (SELECT count(*) AS n, avg(len(words)) AS mean FROM w WHERE len(words) > 0),
+f AS (SELECT id, len(words) AS length, word, count(*) AS f FROM (SELECT id, words, unnest(words) AS word FROM w) GROUP BY id, words, word),
+d AS (SELECT word, count(*) AS n FROM f GROUP BY word),
+q AS (SELECT DISTINCT display_name AS query, unnest({TOKENS.format(x='display_name')}) AS word FROM concepts),
+r AS (SELECT q.query, f.id, sum(ln(1 + (s.n - d.n + 0.5) / (d.n + 0.5)) * 2.2 * f.f
+                               / (f.f + 1.2 * (0.25 + 0.75 * f.length / s.mean))) AS score
+      FROM q JOIN f USING (word) JOIN d USING (word), s GROUP BY q.query, f.id)
+SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY round(score, 6) DESC, id) AS INTEGER) AS rank, id, score
+FROM r QUALIFY rank <= 10
+"""
+
+STATEMENTS.update(
+    {
+        "venue_impact_factor": VENUE_IMPACT_FACTOR,
+        "field_weighted_impact": FIELD_WEIGHTED_IMPACT,
+        "rank_text": RANK_TEXT,
+    }
+)
