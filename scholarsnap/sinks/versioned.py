@@ -157,7 +157,14 @@ class VersionedTable:
         self._commit(new_generation(), snapshot.schema, snapshot.buckets, snapshot.folders)
 
     def write(
-        self, df: DataFrame, *, merge: bool = True, key: str = "id", unique: bool = False, about_rows: int | None = None
+        self,
+        df: DataFrame,
+        *,
+        merge: bool = True,
+        key: str = "id",
+        unique: bool = False,
+        about_rows: int | None = None,
+        withdraw: DataFrame | None = None,
     ) -> str:
         """Write ``df`` and commit it as a new generation, whose name is
         returned.
@@ -166,7 +173,8 @@ class VersionedTable:
         records replaces the present record of its key whole; without, the table
         holds ``df`` alone. Say so if ``df`` is ``unique`` by key already.
         ``about_rows`` is its size if it is known; it only decides the number of
-        buckets."""
+        buckets. Present records whose key is in ``withdraw`` go, whether or not
+        ``df`` has one in their place."""
         present = self.snapshot() if merge else None
         rows = one_row_per_id(df, key) if merge and not unique else df
         rows = rows.withColumn(FINGERPRINT, content_hash(rows, PROVENANCE))
@@ -177,24 +185,28 @@ class VersionedTable:
 
         schema = StructType([*present.schema, *(f for f in df.schema if f.name not in present.schema.names)])
         batch = written(rows.withColumn(BUCKET, bucket_of(key, present.buckets)), f"batch-{self.name}")
-        sizes = {row[BUCKET]: row["count"] for row in batch.groupBy(BUCKET).count().collect()}
+        replaced = batch.select(key, BUCKET)
+        if withdraw is not None:
+            withdraw = withdraw.select(key, bucket_of(key, present.buckets).alias(BUCKET))
+            replaced = written(replaced.unionByName(withdraw).distinct(), f"replaced-{self.name}")
+        sizes = {row[BUCKET]: row["count"] for row in replaced.groupBy(BUCKET).count().collect()}
         total = present.rows + sum(sizes.values())
         if present.buckets < MAX_BUCKETS and total > MAX_GROWTH * BUCKET_ROWS * present.buckets:
-            kept = self._kept(present, present.folders, batch, total - present.rows, key)
+            kept = self._kept(present, present.folders, replaced, total - present.rows, key)
             merged = kept.unionByName(batch.drop(BUCKET), allowMissingColumns=True)
             return self._deal(generation, merged, key, total, schema)
         for buckets in _together(sizes, DEFAULT_BROADCAST_ROWS):
-            some = batch.where(F.col(BUCKET).isin(buckets))
-            kept = self._kept(present, buckets, some, sum(sizes[b] for b in buckets), key)
+            some, going = (rows.where(F.col(BUCKET).isin(buckets)) for rows in (batch, replaced))
+            kept = self._kept(present, buckets, going, sum(sizes[b] for b in buckets), key)
             kept = kept.withColumn(BUCKET, bucket_of(key, present.buckets))
             self._put(generation, kept.unionByName(_dealt(some), allowMissingColumns=True), key)
         folders = {b: folder for b, folder in present.folders.items() if b not in sizes}
         self._commit(generation, schema, present.buckets, folders | (self._folders(generation) if sizes else {}))
         return generation
 
-    def _kept(self, present: Snapshot, buckets: Iterable[int], batch: DataFrame, rows: int, key: str) -> DataFrame:
-        """Stored rows of ``buckets`` that ``batch`` doesn't replace."""
-        return self._stored(present, buckets).join(checked_broadcast(batch.select(key), rows=rows), key, "left_anti")
+    def _kept(self, present: Snapshot, buckets: Iterable[int], replaced: DataFrame, rows: int, key: str) -> DataFrame:
+        """Stored rows of ``buckets`` whose key isn't among the ``replaced``."""
+        return self._stored(present, buckets).join(checked_broadcast(replaced.select(key), rows=rows), key, "left_anti")
 
     def _deal(self, generation: str, rows: DataFrame, key: str, count: int, schema: StructType) -> str:
         """Write all rows to new buckets."""
