@@ -14,15 +14,3 @@ def tokens(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     found = F.regexp_extract_all(F.lower(col), F.lit(TOKEN_PATTERN), 0)
     return F.coalesce(found, F.array().cast("array<string>"))
-
-
-def query_tokens(query: str) -> list[str]:
-    """Distinct tokens of a search query, computed with the same rule on the
-    driver (the query is one short string, not data)."""
-    import regex
-
-    seen: list[str] = []
-    for tok in regex.findall(r"[\p{L}\p{N}]+", query.lower()):
-        if tok not in seen:
-            seen.append(tok)
-    return seen

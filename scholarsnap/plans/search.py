@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarsnap.functions.keywords import cap_keyword, search_key
-from scholarsnap.functions.text import query_tokens, tokens
+from scholarsnap.functions.text import tokens
 from scholarsnap.session import run_dir
 from scholarsnap.sinks.sorted import SortedTable
 
@@ -139,15 +139,11 @@ def match_text(df: DataFrame, text_columns: Sequence[str], query: str, mode: str
     found. An empty query matches nothing."""
     if mode not in ("any", "all"):
         raise ValueError("mode must be 'any' or 'all'")
-    words = query_tokens(query)
-    if not words:
-        return df.select("id", F.lit(0).alias("n_matched")).limit(0)
     toks = F.array_distinct(F.flatten(F.array(*[tokens(F.col(c)) for c in text_columns])))
-    wanted = F.array(*[F.lit(w) for w in words])
+    wanted = F.array_distinct(tokens(F.lit(query)))
     n = F.size(F.array_intersect(toks, wanted))
-    out = df.select("id", n.cast("int").alias("n_matched"))
-    need = len(words) if mode == "all" else 1
-    return out.where(F.col("n_matched") >= need)
+    need = F.greatest(F.size(wanted), F.lit(1)) if mode == "all" else F.lit(1)
+    return df.select("id", n.cast("int").alias("n_matched"), need.alias("need")).where("n_matched >= need").drop("need")
 
 
 def _order() -> list[Column]:
