@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from scholarsnap.operators.skew import lookup_join
 from scholarsnap.session import written
 
+# A work's number takes so many bits of an integer; the bits above hold how often it is cited.
+NUMBER_BITS = 32
+# Pairs of works that a task counts, and the most lists of one work that a task gets.
+TASK_PAIRS, MOST_LISTS = 2_000_000, 100_000
+
 
 def venue_impact_factor(works: DataFrame) -> DataFrame:
     """Per venue and year: the works it published in the two years before
@@ -66,22 +71,49 @@ def similar_works(works: DataFrame, k: int = 10) -> DataFrame:
     citing either. Equal values are ranked by ID. References to works that aren't
     in ``works`` don't count; a work never cited with another has no row.
 
-    The pairs of works in each reference list are counted, so the work grows with
-    the square of a list's length, but not with how often a work is cited."""
+    Every work gets the lists of those citing it and counts what else they hold, so
+    the cost grows with the square of a list's length. Works are numbered in the order
+    of their IDs; lists hold the number of citing works and the number of the work in
+    one integer, and only they are shuffled."""
     works = written(works.select("id", F.array_distinct("referenced_works").alias("refs")), "citing-works")
     cites = works.select("id", F.explode("refs").alias("cited"))
     known = cites.groupBy("cited").agg(F.count("*").alias("n_citing"))
-    known = written(known.join(works.select(F.col("id").alias("cited")), "cited", "left_semi"), "cited-works")
-    cites = written(lookup_join(cites, known, "cited", "inner"), "known-citations")
-
-    first = cites.select("id", F.col("cited").alias("a"), F.col("n_citing").alias("n_a"))
-    second = cites.select("id", F.col("cited").alias("b"), F.col("n_citing").alias("n_b"))
-    pairs = first.join(second, "id").where("a < b").groupBy("a", "b").agg(
-        F.count("*").alias("n_both"), (F.max("n_a") + F.max("n_b")).alias("n_each")
-    )
-    similarity = F.col("n_both") / (F.col("n_each") - F.col("n_both"))
-    ways = [F.struct(F.col(x).alias("id"), F.col(y).alias("similar_id")) for x, y in ("ab", "ba")]
-    both_ways = pairs.select("n_both", similarity.alias("similarity"), F.explode(F.array(*ways)).alias("way"))
-    best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "similar_id")
-    ranked = both_ways.select("way.*", "n_both", "similarity").withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= k).select("id", "rank", "similar_id", "n_both", "similarity")
+    known = known.join(works.select(F.col("id").alias("cited")), "cited", "left_semi")
+    known = written(_numbered(known, "cited"), "cited-works")
+    packed = known.select("cited", (F.shiftleft("n_citing", NUMBER_BITS) + F.col("number")).alias("work"))
+    cites = lookup_join(cites.where("id IS NOT NULL"), packed, "cited", "inner")
+    lists = cites.groupBy("id").agg(F.collect_list("work").alias("works")).where(F.size("works") > 1)
+    lists = written(lists.select("works", F.size("works").cast("long").alias("n")), "known-citations")
+
+    n_pairs = lists.agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0
+    lists = lists.select(F.explode("works").alias("work"), "works")
+    often = F.shiftright("work", NUMBER_BITS) > MOST_LISTS
+    # All pairs of a work meet in one task, except for works that very many cite.
+    ranked = _most_alike(lists.where(~often).repartition(n_pairs // TASK_PAIRS + 1, "work"), k)
+    ranked = ranked.unionByName(_most_alike(lists.where(often), k))
+    ranked = lookup_join(ranked, known.select(F.col("number").alias("other"), F.col("cited").alias("similar_id")), "other", "inner")
+    ranked = ranked.join(known.select(F.col("number").alias("work"), F.col("cited").alias("id")), "work")
+    return ranked.select("id", "rank", "similar_id", "n_both", "similarity")
+
+
+def _numbered(df: DataFrame, by: str) -> DataFrame:
+    """``df`` with a ``number`` from 0 for each row, in the order of ``by``."""
+    rows = written(df.orderBy(by).withColumn("place", F.monotonically_increasing_id()), "sorted-rows")
+    # The generated number holds the partition above bit 33, the place in it below.
+    rows = rows.withColumn("part", F.shiftright("place", 33))
+    earlier = F.sum("count").over(Window.orderBy("part")) - F.col("count")
+    parts = rows.groupBy("part").count().select("part", earlier.alias("earlier"))
+    number = F.col("earlier") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.join(F.broadcast(parts), "part").withColumn("number", number).drop("part", "place", "earlier")
+
+
+def _most_alike(lists: DataFrame, k: int) -> DataFrame:
+    """The ``k`` works most often listed along with each ``work``, by number."""
+    pairs = lists.select("work", F.explode("works").alias("other")).where("work != other")
+    pairs = pairs.groupBy("work", "other").agg(F.count("*").alias("n_both"))
+    n_each = F.shiftright("work", NUMBER_BITS) + F.shiftright("other", NUMBER_BITS)
+    pairs = pairs.withColumn("similarity", F.col("n_both") / (n_each - F.col("n_both")))
+    number = F.lit((1 << NUMBER_BITS) - 1)
+    best_first = Window.partitionBy("work").orderBy(F.desc("similarity"), F.col("other").bitwiseAND(number))
+    ranked = pairs.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    return ranked.withColumns({c: F.col(c).bitwiseAND(number) for c in ("work", "other")})

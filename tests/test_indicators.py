@@ -46,6 +46,20 @@ def test_similar_works_ignore_repeats_and_unknown_works(spark):
     assert {tuple(row) for row in got.collect()} == {("b", 1, "c", 2, 2 / 3), ("c", 1, "b", 2, 2 / 3)}
 
 
+def test_similar_works_of_often_cited_works(spark, monkeypatch):
+    monkeypatch.setattr(indicators, "MOST_LISTS", 8)
+    monkeypatch.setattr(indicators, "TASK_PAIRS", 50)
+    works = {f"W{i:02}": [f"W{i * n % 60 // (n % 3 + 1):02}" for n in range(1, 9)] for i in range(60)}
+    got = indicators.similar_works(spark.createDataFrame(list(works.items()), "id string, referenced_works array<string>"), k=3)
+    assert sorted(tuple(row) for row in got.collect()) == sorted(most_alike(works, 3))
+
+
+def test_pairs_of_works_are_not_shuffled(spark, capsys):
+    lists = spark.createDataFrame([(1, [1, 2])], "work bigint, works array<bigint>").repartition(4, "work")
+    indicators._most_alike(lists, 10).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(f"c{n:03}", f"c{n + 1:03}") for n in range(60)]
     star = [("hub", f"s{n:03}") for n in range(300)] + [("s000", "s000")]
