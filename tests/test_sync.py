@@ -7,9 +7,11 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from scholarsnap.plans.sync import sync_archives
 from scholarsnap.sinks.versioned import VersionedTable
+from scholarsnap.sources.lines import read_jsonl_files
 
 
 def archive(tree: str, name: str, *records: tuple[str, str, str]) -> None:
@@ -69,3 +71,15 @@ def test_what_an_interrupted_call_wrote_is_withdrawn(spark, scratch, monkeypatch
     os.remove(f"{tree}/venues/d/b.gz")
     merge_away(tree, "V9")
     assert names(spark, tree, target) == {"V1": "one", "V2": "two"}
+
+
+def test_lines_of_one_archive_are_parsed_by_many_tasks(spark, scratch):
+    archive(scratch, "a", *[(f"V{n}", "made up", "2022-01-01") for n in range(200)])
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        lines = read_jsonl_files(spark, scratch, ["venues/d/a.gz"])
+        shares = [row["count"] for row in lines.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    finally:
+        spark.conf.unset(coalesce)
+    assert sum(shares) == 200 and max(shares) < 100
